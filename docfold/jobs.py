@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from docfold.operators import aggregates
 from docfold.operators.filters import filter_active
-from docfold.plans import audit, catalog, changes, documents, index_table
+from docfold.plans import audit, catalog, changes, documents, graph, index_table, quality, reports
 from docfold.session import scratch_path
 from docfold.sinks import bulk, export
-from docfold.sources.staging import Staging, read_index, read_staging
+from docfold.sources.ingest import ingest_staging as land_staging
+from docfold.sources.staging import Staging, decode_binary_columns as decode, read_index, \
+    read_staging, read_table
+from docfold import schemas
+from docfold.streaming import release_stream
 
 
 def staging(spark: SparkSession, catalog_dir: str) -> Staging:
@@ -196,7 +200,179 @@ def index_file_size_rejects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return rejects
 
 
+# Ingest and validation ---------------------------------------------------------------------
+
+def decode_binary_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The participant table with its binary columns decoded as UTF-8 text."""
+    raw = read_table(spark, f"{catalog_dir.rstrip('/')}/participant.parquet",
+                     schemas.PARTICIPANT_RAW, "participant")
+    return decode(raw)
+
+
+def ingest_staging(spark: SparkSession, catalog_dir: str, dest: str | None = None) -> DataFrame:
+    """Land the seven staging tables as typed tables; one row per table with its row count."""
+    return land_staging(spark, catalog_dir, dest or scratch_path(spark, "staging"))
+
+
+def staging_validation_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.staging_validation_report(staging(spark, catalog_dir))
+
+
+def dangling_references(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.dangling_references(staging(spark, catalog_dir))
+
+
+def repeated_link_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.repeated_link_rows(staging(spark, catalog_dir))
+
+
+def facet_value_variants(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.facet_value_variants(staging(spark, catalog_dir))
+
+
+def public_id_case_collisions(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.public_id_case_collisions(staging(spark, catalog_dir).file)
+
+
+def invalid_sunset_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.invalid_sunset_rows(staging(spark, catalog_dir).ar_file_info)
+
+
+def late_release_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.late_release_rows(staging(spark, catalog_dir).ar_file_info)
+
+
+def files_without_participant(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.files_without_participant(staging(spark, catalog_dir))
+
+
+def files_without_release(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return quality.files_without_release(staging(spark, catalog_dir))
+
+
+def retired_at_release(spark: SparkSession, catalog_dir: str, release: object) -> DataFrame:
+    return quality.retired_at_release(staging(spark, catalog_dir), release)
+
+
+# Reports -----------------------------------------------------------------------------------
+
+def release_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.release_summary(staging(spark, catalog_dir))
+
+
+def package_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.package_summary(staging(spark, catalog_dir))
+
+
+def participant_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.participant_summary(staging(spark, catalog_dir))
+
+
+def doi_file_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.doi_file_counts(staging(spark, catalog_dir))
+
+
+def facet_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.facet_counts(search_documents(spark, catalog_dir))
+
+
+def facet_counts_by_release(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.facet_counts_by_release(staging(spark, catalog_dir))
+
+
+def release_history_per_file(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.release_history_per_file(staging(spark, catalog_dir))
+
+
+def release_diff(spark: SparkSession, catalog_dir: str, before: object,
+                 after: object) -> DataFrame:
+    return reports.release_diff(staging(spark, catalog_dir), before, after)
+
+
+def top_fanout_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.top_fanout_documents(staging(spark, catalog_dir))
+
+
+def document_fanout_histogram(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.document_fanout_histogram(staging(spark, catalog_dir))
+
+
+def largest_files_by_data_type(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.largest_files_by_data_type(staging(spark, catalog_dir))
+
+
+def search_first_page_by_name(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.search_first_page_by_name(search_documents(spark, catalog_dir))
+
+
+def merged_public_ids(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.merged_public_ids(staging(spark, catalog_dir))
+
+
+def approx_distinct_public_ids(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.approx_distinct_public_ids(staging(spark, catalog_dir))
+
+
+def approx_distinct_participants_per_release(spark: SparkSession,
+                                             catalog_dir: str) -> DataFrame:
+    return reports.approx_distinct_participants_per_release(staging(spark, catalog_dir))
+
+
+def approx_file_size_quantiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return reports.approx_file_size_quantiles(staging(spark, catalog_dir))
+
+
+def review_sample_documents(spark: SparkSession, catalog_dir: str, fraction: float = 0.01,
+                            seed: int = 17) -> DataFrame:
+    """About ``fraction`` of the search documents, chosen reproducibly from ``seed``."""
+    return reports.review_sample_documents(search_documents(spark, catalog_dir), fraction, seed)
+
+
+# Graph -------------------------------------------------------------------------------------
+
+def file_participant_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return graph.file_participant_components(staging(spark, catalog_dir).file_participant)
+
+
+def participant_cooccurrence_top_pairs(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return graph.participant_cooccurrence_top_pairs(staging(spark, catalog_dir).file_participant)
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+def _release_stream(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return release_stream.release_row_stream(
+        spark, f"{catalog_dir.rstrip('/')}/ar_file_info.parquet")
+
+
+def stream_release_file_counts(spark: SparkSession, catalog_dir: str,
+                               work_dir: str | None = None) -> DataFrame:
+    """Stream the release rows and keep per-release file counts in a result table."""
+    work = work_dir or scratch_path(spark, "stream_release_file_counts")
+    return release_stream.stream_release_file_counts(
+        _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file,
+        f"{work}/result", f"{work}/checkpoint")
+
+
+def stream_daily_load_counts(spark: SparkSession, catalog_dir: str,
+                             work_dir: str | None = None) -> DataFrame:
+    """Stream the release rows and count rows and distinct files per load day."""
+    work = work_dir or scratch_path(spark, "stream_daily_load_counts")
+    return release_stream.stream_daily_load_counts(
+        _release_stream(spark, catalog_dir), f"{work}/landed", f"{work}/checkpoint")
+
+
+def stream_sunset_deletes(spark: SparkSession, catalog_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
+    """Stream the release rows and produce the delete targets of everything read."""
+    work = work_dir or scratch_path(spark, "stream_sunset_deletes")
+    return release_stream.stream_sunset_deletes(
+        _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file,
+        f"{work}/landed", f"{work}/checkpoint")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Staging", "aggregates", "audit", "bulk",
     "catalog", "changes", "documents", "export", "index_table", "filter_active", "read_index",
-    "read_staging", "scratch_path"}]
+    "read_staging", "scratch_path", "graph", "quality", "reports", "schemas", "read_table",
+    "decode", "land_staging", "release_stream"}]
