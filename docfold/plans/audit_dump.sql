@@ -2,11 +2,11 @@ WITH flat AS (
   SELECT row_number() OVER (ORDER BY file_id NULLS FIRST, participant_id NULLS FIRST,
                                      doi_id NULLS FIRST, metadata_type_id NULLS FIRST,
                                      release_version NULLS FIRST) AS position, *
-  FROM ({flat_rows}) x
+  FROM ({audit_rows}) x
 ),
 counts AS (
   SELECT row_number() OVER (ORDER BY release_version NULLS FIRST) AS position, *
-  FROM ({release_file_counts}) c
+  FROM ({audit_counts}) c
 )
 SELECT coalesce(f.position, c.position) AS position, f.dl_file_id, f.redcap_id, f.sample_type,
        f.tissue_type, f.age_binned, f.sex, f.doi, f.access, f.platform, f.experimental_strategy,

@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` beside the plan modules is one query over the staging tables registered
 as views under their table names.  ``{other}`` inside a file splices in the query of
-``other.sql`` (or a parameter given by keyword) as a subquery.
+``other.sql`` as a subquery.  Extra folders given to ``reference_sql`` are searched first, so
+a folder can override one building block (say, the rows of one release) of a larger query.
 """
 
 from __future__ import annotations
@@ -11,24 +12,23 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str, folder: Path | None = None, **params: str) -> str:
+def _find(name: str, folders: list[Path]) -> Path:
+    for folder in [*folders, _HERE]:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise KeyError(f"no reference SQL named {name}")
+
+
+def reference_sql(name: str, *folders: Path) -> str:
     """The SQL of ``name`` with every placeholder expanded."""
-    text = ((folder or _HERE) / f"{name}.sql").read_text()
-
-    def expand(match: re.Match) -> str:
-        key = match.group(1)
-        if key in params:
-            return params[key]
-        if (folder and (folder / f"{key}.sql").exists()) or (_HERE / f"{key}.sql").exists():
-            local = folder if folder and (folder / f"{key}.sql").exists() else None
-            return reference_sql(key, local, **params)
-        raise KeyError(f"{name}.sql refers to unknown {{{key}}}")
-
-    return _PLACEHOLDER.sub(expand, text).strip().rstrip(";")
+    search = [Path(f) for f in folders]
+    text = _find(name, search).read_text()
+    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1), *search), text).strip().rstrip(";")

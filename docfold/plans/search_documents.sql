@@ -1,4 +1,4 @@
-WITH flat AS (SELECT * FROM ({flat_rows}) x WHERE dl_file_id IS NOT NULL),
+WITH flat AS ({search_flat}),
 ranked AS (
   SELECT *,
          row_number() OVER (PARTITION BY dl_file_id
