@@ -23,7 +23,8 @@ def ingest_staging(spark: SparkSession, source_dir: str, dest_dir: str) -> DataF
     job.  Rows are landed as they are, repeats included.  Returns one row per table with the
     number of rows landed, after checking it against the source count.
     """
-    sources = {name: read_table(spark, f"{source_dir.rstrip('/')}/{name}.parquet", schema, name)
+    sources = {name: read_table(spark, f"{source_dir.rstrip('/')}/{name}.parquet", schema, name,
+                                recheck=True)
                for name, schema in schemas.STAGING_TABLES.items()}
     counts = []
     for name, df in sources.items():

@@ -34,10 +34,23 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+#: Paths whose stored schema has been checked in this application, so repeated jobs over the
+#: same catalogue skip the footer read.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType,
-               name: str | None = None) -> DataFrame:
-    """Read one Parquet table with its declared schema, failing on a mismatch."""
-    check_schema(name or path, spark.read.parquet(path).schema, declared)
+               name: str | None = None, recheck: bool = False) -> DataFrame:
+    """Read one Parquet table with its declared schema, failing on a mismatch.
+
+    The stored schema comes from the Parquet footers (no data is scanned) and is checked once
+    per application and path unless ``recheck``; the scan itself always uses the declared
+    schema, and a stored type that cannot be read as declared still fails at execution.
+    """
+    key = (spark.sparkContext.applicationId, path, declared.json())
+    if recheck or key not in _CHECKED:
+        check_schema(name or path, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -96,12 +109,32 @@ class Staging:
         return replace(self, **frames)
 
 
+#: Tables keyed by file: most joins and aggregations of the catalogue are on ``file_id``.
+FILE_KEYED = ["data_file", "file_participant", "doi_files", "ar_file_info"]
+
+
+def spread_by_file(df: DataFrame) -> DataFrame:
+    """Hash partition a file-keyed table by ``file_id`` when its scan is under-parallel.
+
+    A table stored as a few large row groups scans into fewer splits than the cluster has
+    cores.  Partitioning it by ``file_id`` into the shuffle partition count spreads the work,
+    and the later joins and aggregations on ``file_id`` reuse that partitioning instead of
+    adding an exchange.  A table that already scans into enough splits is left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
+
+
 def read_staging(spark: SparkSession, root: str) -> Staging:
     """Read ``<root>/<table>.parquet`` for the seven staging tables."""
     frames = {
         name: read_table(spark, f"{root.rstrip('/')}/{name}.parquet", schema, name)
         for name, schema in schemas.STAGING_TABLES.items()
     }
+    frames.update({name: spread_by_file(frames[name]) for name in FILE_KEYED})
     return Staging.from_frames(frames)
 
 
