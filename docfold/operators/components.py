@@ -4,8 +4,8 @@ Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 and Beyond" (SoCC 2014).  Each round is a few joins and aggregations over the edge list, the
 number of rounds grows with the logarithm of the component size, and no vertex ever gathers
 its neighbour list: a hub vertex costs one partial ``min`` and a (skew-split) join.  The edge
-list is checkpointed every round, so lineage stays short and a lost executor only costs the
-current round.
+list is written to the shared checkpoint folder every round, so lineage stays short and a
+lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.session import checkpoint_root
+from docfold.session import materialize
 
 MAX_ROUNDS = 200
 
@@ -45,14 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``root`` is the smallest vertex of the component.
     """
-    checkpoint_root(edges.sparkSession)
     vertices = edges.select(F.col("a").alias("vertex")).unionByName(
         edges.select(F.col("b").alias("vertex"))).distinct()
     current = (edges.where(F.col("a") != F.col("b"))
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-               .distinct().checkpoint())
+               .distinct())
+    current = materialize(current, "components")
     for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "components")
         if _is_star_forest(current):
             break
     else:

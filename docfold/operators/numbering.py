@@ -12,28 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from docfold.session import materialize
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  materialize: bool = True) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    Rows tied in ``order`` get distinct consecutive positions.  The sorted rows are
-    checkpointed (reliable checkpoint in the shared checkpoint folder) when ``materialize`` is
-    true, so the counts and the numbered rows come from the same partitioning even if a task
-    is retried.
+    Rows tied in ``order`` get distinct consecutive positions.  The sorted rows, with their
+    partition and index, are written once to the shared checkpoint folder, so the partition
+    sizes and the numbered rows come from the same stored rows even if a task is retried
+    (range partitioning samples its boundaries anew on every run).
     """
-    spark = df.sparkSession
     ranked = (df.sort(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"),
                                         _PARTITION_SHIFT)))
-    if materialize:
-        from docfold.session import checkpoint_root
-        checkpoint_root(spark)
-        ranked = ranked.checkpoint(eager=True)
+    ranked = materialize(ranked, "numbered")
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job relies on: adaptive execution (runtime re-planning, skew-join
 #: splitting, partition coalescing), UTC timestamps and ANSI casts that fail instead of
@@ -59,14 +58,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "docfold", *parts, uuid.uuid4().hex])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that driver-side Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
 
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
+    This cuts the lineage (a lost executor does not recompute earlier stages) and pins the
+    result, so later passes over it see exactly the same rows and partitions.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
