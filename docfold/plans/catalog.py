@@ -21,7 +21,9 @@ _FILE_COLUMNS = ["file_id", "dl_file_id", "file_name", "file_size", "package_id"
 
 def scoped_files(t: Staging, file_id: object = None) -> DataFrame:
     files = t.file.select(*_FILE_COLUMNS)
-    return filter_file(files, file_id) if file_id is not None else files
+    if file_id is not None:
+        files = filter_file(files, file_id)
+    return t.by_file("data_file", files)
 
 
 def scoped_release_rows(t: Staging, release: object = None) -> DataFrame:
@@ -29,12 +31,12 @@ def scoped_release_rows(t: Staging, release: object = None) -> DataFrame:
     rows = filter_active(t.ar_file_info).select("file_id", "metadata_type_id", "release_version")
     if release is not None:
         rows = filter_release(rows, release)
-    return join_metadata(rows, t.metadata_type)
+    return join_metadata(t.by_file("ar_file_info", rows), t.metadata_type)
 
 
 def participant_links(t: Staging) -> DataFrame:
-    return join_participants(t.file_participant.select("file_id", "participant_id"),
-                             t.participant)
+    links = t.file_participant.select("file_id", "participant_id")
+    return join_participants(t.by_file("file_participant", links), t.participant)
 
 
 def flat_rows(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
@@ -47,7 +49,8 @@ def flat_rows(t: Staging, file_id: object = None, release: object = None) -> Dat
     files = scoped_files(t, file_id)
     rows = files.join(scoped_release_rows(t, release), "file_id")
     rows = rows.join(participant_links(t), "file_id")
-    return rows.join(doi_links(t.doi_files.select("file_id", "doi_id"), t.doi), "file_id", "left")
+    dois = doi_links(t.by_file("doi_files", t.doi_files.select("file_id", "doi_id")), t.doi)
+    return rows.join(dois, "file_id", "left")
 
 
 def flat_catalog(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
@@ -62,5 +65,5 @@ def catalog_release_rows(t: Staging, release: object = None) -> DataFrame:
     DOI links never remove a file, since that join is outer.
     """
     linked = participant_links(t).select("file_id")
-    files = t.file.select(*_FILE_COLUMNS).join(linked, "file_id", "left_semi")
+    files = scoped_files(t).join(linked, "file_id", "left_semi")
     return files.join(scoped_release_rows(t, release), "file_id")

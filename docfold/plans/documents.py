@@ -59,7 +59,7 @@ def _participant_part(t: Staging, with_lists: bool, with_sets: bool) -> DataFram
 
 
 def _doi_part(t: Staging, keep_null: bool) -> DataFrame:
-    links = doi_links(t.doi_files.select("file_id", "doi_id"), t.doi)
+    links = doi_links(t.by_file("doi_files", t.doi_files.select("file_id", "doi_id")), t.doi)
     dois = (F.collect_set(F.struct("doi")) if keep_null else F.collect_set("doi")).alias("dois")
     return links.groupBy("file_id").agg(F.count(F.lit(1)).alias("doi_rows"), dois)
 
@@ -187,7 +187,7 @@ def document_row_counts(t: Staging) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("release_rows")), "file_id")
                 .join(participant_links(t).groupBy("file_id")
                       .agg(F.count(F.lit(1)).alias("participant_rows")), "file_id")
-                .join(t.doi_files.groupBy("file_id").agg(F.count(F.lit(1)).alias("doi_rows")),
-                      "file_id", "left")
+                .join(t.by_file("doi_files", t.doi_files.select("file_id")).groupBy("file_id")
+                      .agg(F.count(F.lit(1)).alias("doi_rows")), "file_id", "left")
                 .withColumn("doi_rows", F.coalesce("doi_rows", F.lit(1))))
     return per_file.groupBy("dl_file_id").agg(F.sum(_flat_row_count(per_file)).alias("flat_rows"))

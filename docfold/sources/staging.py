@@ -83,18 +83,35 @@ class Staging:
     ar_file_info: DataFrame
     metadata_type: DataFrame
     participant_raw: DataFrame | None = None
+    narrow_scans: frozenset = frozenset()
 
     @classmethod
-    def from_frames(cls, frames: dict[str, DataFrame]) -> "Staging":
+    def from_frames(cls, frames: dict[str, DataFrame],
+                    narrow_scans: frozenset = frozenset()) -> "Staging":
         raw = frames["participant"]
         decoded = decode_binary_columns(raw)
         return cls(
             file=frames["data_file"], file_participant=frames["file_participant"],
             participant=decoded, doi_files=frames["doi_files"], doi=frames["doi"],
             ar_file_info=frames["ar_file_info"], metadata_type=frames["metadata_type"],
-            participant_raw=raw,
+            participant_raw=raw, narrow_scans=narrow_scans,
         )
 
+    def by_file(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from ``table``) hash partitioned by ``file_id`` if that table's scan
+        is narrower than the cluster.
+
+        A table stored as a few large row groups scans into fewer splits than there are
+        cores; partitioning it by ``file_id`` into the shuffle partition count spreads the
+        work, and the later joins and aggregations on ``file_id`` reuse that partitioning
+        instead of adding an exchange.  A table that scans into enough splits is left alone.
+        Apply it after filters and projections, where the next steps are keyed by file.
+        """
+        if table not in self.narrow_scans:
+            return df
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(partitions, "file_id")
+
     def tables(self) -> dict[str, DataFrame]:
         """Table name -> DataFrame as stored (participant with its raw bytes)."""
         return {
@@ -109,33 +126,28 @@ class Staging:
         return replace(self, **frames)
 
 
-#: Tables keyed by file: most joins and aggregations of the catalogue are on ``file_id``.
-FILE_KEYED = ["data_file", "file_participant", "doi_files", "ar_file_info"]
-
+#: Tables keyed by file: the catalogue joins and folds them on ``file_id``.
+FILE_KEYED = ("data_file", "file_participant", "doi_files", "ar_file_info")
+_SPLITS: dict[tuple[str, str], int] = {}
 
-def spread_by_file(df: DataFrame) -> DataFrame:
-    """Hash partition a file-keyed table by ``file_id`` when its scan is under-parallel.
 
-    A table stored as a few large row groups scans into fewer splits than the cluster has
-    cores.  Partitioning it by ``file_id`` into the shuffle partition count spreads the work,
-    and the later joins and aggregations on ``file_id`` reuse that partitioning instead of
-    adding an exchange.  A table that already scans into enough splits is left alone.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
+def scan_splits(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Number of input splits a table scans into (planned once per application and path)."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]
 
 
 def read_staging(spark: SparkSession, root: str) -> Staging:
     """Read ``<root>/<table>.parquet`` for the seven staging tables."""
-    frames = {
-        name: read_table(spark, f"{root.rstrip('/')}/{name}.parquet", schema, name)
-        for name, schema in schemas.STAGING_TABLES.items()
-    }
-    frames.update({name: spread_by_file(frames[name]) for name in FILE_KEYED})
-    return Staging.from_frames(frames)
+    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in schemas.STAGING_TABLES}
+    frames = {name: read_table(spark, paths[name], schema, name)
+              for name, schema in schemas.STAGING_TABLES.items()}
+    cores = spark.sparkContext.defaultParallelism
+    narrow = frozenset(name for name in FILE_KEYED
+                       if scan_splits(spark, paths[name], frames[name]) < cores)
+    return Staging.from_frames(frames, narrow)
 
 
 def read_staging_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
