@@ -31,12 +31,12 @@ def scoped_release_rows(t: Staging, release: object = None) -> DataFrame:
     rows = filter_active(t.ar_file_info).select("file_id", "metadata_type_id", "release_version")
     if release is not None:
         rows = filter_release(rows, release)
-    return join_metadata(t.by_file("ar_file_info", rows), t.metadata_type)
+    return t.by_file("ar_file_info", join_metadata(rows, t.metadata_type))
 
 
 def participant_links(t: Staging) -> DataFrame:
     links = t.file_participant.select("file_id", "participant_id")
-    return join_participants(t.by_file("file_participant", links), t.participant)
+    return t.by_file("file_participant", join_participants(links, t.participant))
 
 
 def flat_rows(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
@@ -49,7 +49,7 @@ def flat_rows(t: Staging, file_id: object = None, release: object = None) -> Dat
     files = scoped_files(t, file_id)
     rows = files.join(scoped_release_rows(t, release), "file_id")
     rows = rows.join(participant_links(t), "file_id")
-    dois = doi_links(t.by_file("doi_files", t.doi_files.select("file_id", "doi_id")), t.doi)
+    dois = t.by_file("doi_files", doi_links(t.doi_files.select("file_id", "doi_id"), t.doi))
     return rows.join(dois, "file_id", "left")
 
 

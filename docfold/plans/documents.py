@@ -59,7 +59,7 @@ def _participant_part(t: Staging, with_lists: bool, with_sets: bool) -> DataFram
 
 
 def _doi_part(t: Staging, keep_null: bool) -> DataFrame:
-    links = doi_links(t.by_file("doi_files", t.doi_files.select("file_id", "doi_id")), t.doi)
+    links = t.by_file("doi_files", doi_links(t.doi_files.select("file_id", "doi_id"), t.doi))
     dois = (F.collect_set(F.struct("doi")) if keep_null else F.collect_set("doi")).alias("dois")
     return links.groupBy("file_id").agg(F.count(F.lit(1)).alias("doi_rows"), dois)
 

@@ -105,7 +105,8 @@ class Staging:
         cores; partitioning it by ``file_id`` into the shuffle partition count spreads the
         work, and the later joins and aggregations on ``file_id`` reuse that partitioning
         instead of adding an exchange.  A table that scans into enough splits is left alone.
-        Apply it after filters and projections, where the next steps are keyed by file.
+        Apply it after filters, projections and dimension joins (a sort-merge join on another
+        key would need its own exchange anyway), where the next steps are keyed by file.
         """
         if table not in self.narrow_scans:
             return df
