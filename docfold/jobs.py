@@ -11,17 +11,16 @@ take their file id or release as a parameter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from docfold import schemas
 from docfold.operators import aggregates
 from docfold.operators.filters import filter_active
 from docfold.plans import audit, catalog, changes, documents, graph, index_table, quality, reports
 from docfold.session import scratch_path
 from docfold.sinks import bulk, export
 from docfold.sources.ingest import ingest_staging as land_staging
-from docfold.sources.staging import Staging, decode_binary_columns as decode, read_index, \
-    read_staging, read_table
-from docfold import schemas
+from docfold.sources.staging import Staging, read_index, read_staging, read_table
+from docfold.sources.staging import decode_binary_columns as decode
 from docfold.streaming import release_stream
 
 
@@ -369,10 +368,3 @@ def stream_sunset_deletes(spark: SparkSession, catalog_dir: str,
     return release_stream.stream_sunset_deletes(
         _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file,
         f"{work}/landed", f"{work}/checkpoint")
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "Staging", "aggregates", "audit", "bulk",
-    "catalog", "changes", "documents", "export", "index_table", "filter_active", "read_index",
-    "read_staging", "scratch_path", "graph", "quality", "reports", "schemas", "read_table",
-    "decode", "land_staging", "release_stream"}]

@@ -15,10 +15,6 @@ _HERE = Path(__file__).resolve().parent
 _PLACEHOLDER = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
-
-
 def _find(name: str, folders: list[Path]) -> Path:
     for folder in [*folders, _HERE]:
         path = folder / f"{name}.sql"
