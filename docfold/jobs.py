@@ -192,6 +192,25 @@ def index_drift_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
                                           stored_index(spark, catalog_dir))
 
 
+def index_lookup(spark: SparkSession, catalog_dir: str, doc_id: object) -> DataFrame:
+    """The stored document with that key."""
+    return index_table.index_lookup(stored_index(spark, catalog_dir), doc_id)
+
+
+def reindex_copy(spark: SparkSession, catalog_dir: str, dest: str | None = None) -> DataFrame:
+    """Copy the stored index to a new location and return the copy."""
+    dest = dest or scratch_path(spark, "index_copy")
+    index_table.reindex_copy(spark, f"{catalog_dir.rstrip('/')}/file_cases_index.parquet", dest)
+    return spark.read.parquet(dest)
+
+
+def reindex_retype(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The stored index rebuilt with a numeric ``file_size`` (values that do not convert are NULL)."""
+    retyped, _ = index_table.reindex_retype(stored_index(spark, catalog_dir),
+                                            {"file_size": "bigint"})
+    return retyped
+
+
 def index_file_size_rejects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Stored sizes that a reindex with a numeric ``file_size`` would reject."""
     _, rejects = index_table.reindex_retype(stored_index(spark, catalog_dir),
