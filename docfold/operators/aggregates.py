@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.releases import release_literal
+from docfold.operators.joins import join_releases
 
 
 class NoLatestRelease(RuntimeError):
@@ -46,16 +47,15 @@ def shared_file_ids(file: DataFrame) -> DataFrame:
 
 def release_file_counts(file: DataFrame, ar_file_info: DataFrame) -> DataFrame:
     """File and release-row pairs per release, retired and repeated rows included."""
-    return (file.select("file_id").join(ar_file_info.select("file_id", "release_version"),
-                                        "file_id")
-            .groupBy("release_version").agg(F.count(F.lit(1)).alias("file_count")))
+    pairs = join_releases(file.select("file_id"), ar_file_info.select("file_id", "release_version"))
+    return pairs.groupBy("release_version").agg(F.count(F.lit(1)).alias("file_count"))
 
 
 def release_file_count(file: DataFrame, ar_file_info: DataFrame, release: object) -> DataFrame:
     """Always one row: the release (NULL when it has no pair) and its number of pairs."""
     target = release if isinstance(release, Column) else release_literal(release)
-    pairs = (file.select("file_id")
-             .join(ar_file_info.where(F.col("release_version") == target)
-                   .select("file_id", "release_version"), "file_id"))
+    pairs = join_releases(file.select("file_id"),
+                          ar_file_info.where(F.col("release_version") == target)
+                          .select("file_id", "release_version"))
     return pairs.agg(F.max("release_version").alias("release_version"),
                      F.count(F.lit(1)).alias("file_count"))

@@ -9,7 +9,7 @@ tables keyed by file share one hash partitioning and are shuffled once each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,11 +28,20 @@ def join_participants(file_participant: DataFrame, participant: DataFrame) -> Da
     return file_participant.join(participant, "participant_id")
 
 
-def doi_links(doi_files: DataFrame, doi: DataFrame) -> DataFrame:
+def join_dois(doi_files: DataFrame, doi: DataFrame) -> DataFrame:
     """DOI links with the DOI text; a dangling link keeps a NULL DOI."""
     return doi_files.join(doi, "doi_id", "left")
 
 
+def label_latest_release(release: Column, latest: Column, label: str) -> Column:
+    """``[label]`` when ``release`` equals ``latest`` (two NULLs count as equal), else NULL.
+
+    ``latest`` is normally a scalar subquery over all release rows, which Spark evaluates once
+    and shares with every task instead of joining it to the rows.
+    """
+    return F.when(release.eqNullSafe(latest), F.array(F.lit(label)))
+
+
 def exclude_shared_ids(df: DataFrame, shared: DataFrame, column: str = "dl_file_id") -> DataFrame:
     """Drop rows whose public id is in ``shared`` (a one-column frame of ids)."""
     return df.join(shared.select(F.col(shared.columns[0]).alias(column)), column, "left_anti")

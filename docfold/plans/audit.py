@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docfold import schemas
 from docfold.operators.aggregates import release_file_count, release_file_counts
 from docfold.operators.numbering import with_position, zip_by_position
-from docfold.plans.catalog import flat_rows
+from docfold.plans.catalog import flat_rows, row_order
 from docfold.sources.staging import Staging
 
 AUDIT_COLUMNS = ["position", *schemas.FLAT_COLUMNS, "release_version", "file_count"]
@@ -22,8 +22,7 @@ AUDIT_COLUMNS = ["position", *schemas.FLAT_COLUMNS, "release_version", "file_cou
 def audit_dump(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
     """The dump for everything, one public file id (counts not narrowed) or one release."""
     rows = flat_rows(t, file_id=file_id, release=release)
-    left = with_position(rows, [F.col(c).asc_nulls_first() for c in schemas.ROW_ORDER]) \
-        .select("position", *schemas.FLAT_COLUMNS)
+    left = with_position(rows, row_order()).select("position", *schemas.FLAT_COLUMNS)
     if release is not None and file_id is None:
         counts = release_file_count(t.file, t.ar_file_info, release)
     else:

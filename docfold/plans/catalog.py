@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docfold import schemas
 from docfold.operators.filters import filter_active, filter_file, filter_release
-from docfold.operators.joins import doi_links, join_metadata, join_participants
+from docfold.operators.joins import join_dois, join_metadata, join_participants
 from docfold.sources.staging import Staging
 
 _FILE_COLUMNS = ["file_id", "dl_file_id", "file_name", "file_size", "package_id"]
@@ -49,13 +49,23 @@ def flat_rows(t: Staging, file_id: object = None, release: object = None) -> Dat
     files = scoped_files(t, file_id)
     rows = files.join(scoped_release_rows(t, release), "file_id")
     rows = rows.join(participant_links(t), "file_id")
-    dois = t.by_file("doi_files", doi_links(t.doi_files.select("file_id", "doi_id"), t.doi))
+    dois = t.by_file("doi_files", join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
     return rows.join(dois, "file_id", "left")
 
 
+def project_flat(rows: DataFrame, with_release: bool = True) -> DataFrame:
+    """The 19 catalogue columns of flat rows, plus ``release_version`` if asked for."""
+    return rows.select(*schemas.FLAT_COLUMNS, *(["release_version"] if with_release else []))
+
+
+def row_order() -> list:
+    """Catalogue row order: file, participant, DOI, metadata type, release; NULLs first."""
+    return [F.col(c).asc_nulls_first() for c in schemas.ROW_ORDER]
+
+
 def flat_catalog(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
     """The 19 catalogue columns plus each row's release_version; a bag, repeats kept."""
-    return flat_rows(t, file_id, release).select(*schemas.FLAT_COLUMNS, "release_version")
+    return project_flat(flat_rows(t, file_id, release))
 
 
 def catalog_release_rows(t: Staging, release: object = None) -> DataFrame:

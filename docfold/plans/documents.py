@@ -26,7 +26,7 @@ from docfold.functions.cleaning import blank_to_null, clean_set
 from docfold.functions.keys import file_name_sort_key, participant_sort_key, platform_sort_key
 from docfold.operators.aggregates import latest_release_column
 from docfold.plans.catalog import participant_links, scoped_files, scoped_release_rows
-from docfold.operators.joins import doi_links
+from docfold.operators.joins import join_dois, label_latest_release
 from docfold.sources.staging import Staging
 
 RECENTLY_RELEASED = "Recently Released"
@@ -59,7 +59,7 @@ def _participant_part(t: Staging, with_lists: bool, with_sets: bool) -> DataFram
 
 
 def _doi_part(t: Staging, keep_null: bool) -> DataFrame:
-    links = t.by_file("doi_files", doi_links(t.doi_files.select("file_id", "doi_id"), t.doi))
+    links = t.by_file("doi_files", join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
     dois = (F.collect_set(F.struct("doi")) if keep_null else F.collect_set("doi")).alias("dois")
     return links.groupBy("file_id").agg(F.count(F.lit(1)).alias("doi_rows"), dois)
 
@@ -110,11 +110,6 @@ def file_case_documents(t: Staging, file_id: object = None, release: object = No
         F.sort_array(F.collect_list("cases")).alias("cases"),
         F.array_distinct(F.flatten(F.collect_list("dois"))).alias("dois"),
     )
-    rows = F.flatten(F.transform("cases", lambda c: c["rows"]))
-
-    def case_list(field: str) -> Column:
-        return F.transform(rows, lambda r: r[field])
-
     first = F.col("first")
     return grouped.select(
         *[first["m"][c].alias(c) for c in ["access", "platform", "experimental_strategy",
@@ -126,15 +121,27 @@ def file_case_documents(t: Staging, file_id: object = None, release: object = No
         first["m"]["data_type"].alias("data_type"),
         first["package_id"].alias("package_id"),
         F.transform(F.sort_array("dois"), lambda d: d["doi"]).alias("dois"),
-        F.struct(
-            case_list("tissue_source").alias("tissue_source"),
-            F.struct(case_list("redcap_id").alias("participant_id"),
-                     case_list("tissue_type").alias("tissue_type"),
-                     case_list("sample_type").alias("sample_type"),
-                     case_list("protocol").alias("protocol")).alias("samples"),
-            F.struct(case_list("sex").alias("sex"),
-                     case_list("age_binned").alias("age")).alias("demographics"),
-        ).alias("cases"),
+        nest_cases(F.flatten(F.transform("cases", lambda c: c["rows"]))).alias("cases"),
+    )
+
+
+def nest_cases(rows: Column) -> Column:
+    """The ``cases`` member from an array of participant rows in flat-row order.
+
+    ``redcap_id`` is sent as ``samples.participant_id`` and ``age_binned`` as
+    ``demographics.age``; each list keeps one element per row.
+    """
+    def case_list(field: str) -> Column:
+        return F.transform(rows, lambda r: r[field])
+
+    return F.struct(
+        case_list("tissue_source").alias("tissue_source"),
+        F.struct(case_list("redcap_id").alias("participant_id"),
+                 case_list("tissue_type").alias("tissue_type"),
+                 case_list("sample_type").alias("sample_type"),
+                 case_list("protocol").alias("protocol")).alias("samples"),
+        F.struct(case_list("sex").alias("sex"),
+                 case_list("age_binned").alias("age")).alias("demographics"),
     )
 
 
@@ -156,8 +163,8 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
     )
     first = F.col("first")
     m = first["first_release"]
-    latest = latest_release_column(t.ar_file_info)
-    label = F.when(m["release_version"].eqNullSafe(latest), F.array(F.lit(RECENTLY_RELEASED)))
+    label = label_latest_release(m["release_version"], latest_release_column(t.ar_file_info),
+                                 RECENTLY_RELEASED)
     fields = {
         "access": blank_to_null(m["access"]),
         "platform": blank_to_null(m["platform"]),
