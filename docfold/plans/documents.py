@@ -96,13 +96,15 @@ def file_case_documents(t: Staging, file_id: object = None, release: object = No
     only rows introduced in that release count.
     """
     per_file = _per_file(t, file_id, release, nested=True)
-    repeat = (F.col("doi_rows") * F.col("release_rows")).cast("int")
+    # Each file travels once, compactly: its participants and how often each repeats
+    # (DOI links x release rows).  The lists are expanded only after the shuffle.
     per_file = per_file.select(
         "dl_file_id",
         F.struct("file_id", "file_name", "file_size", "package_id",
                  F.col("first_release").alias("m")).alias("first"),
-        F.struct("file_id", F.flatten(F.transform(
-            "participants", lambda p: F.array_repeat(p, repeat))).alias("rows")).alias("cases"),
+        F.struct("file_id", "participants",
+                 (F.col("doi_rows") * F.col("release_rows")).cast("int").alias("repeat"))
+        .alias("cases"),
         "dois",
     )
     grouped = per_file.groupBy("dl_file_id").agg(
@@ -110,6 +112,11 @@ def file_case_documents(t: Staging, file_id: object = None, release: object = No
         F.sort_array(F.collect_list("cases")).alias("cases"),
         F.array_distinct(F.flatten(F.collect_list("dois"))).alias("dois"),
     )
+    expanded = F.flatten(F.transform("cases", lambda c: F.flatten(F.transform(
+        c["participants"], lambda p: F.array_repeat(p, c["repeat"])))))
+    # Expanded once here; the seven case lists below all read this column.
+    grouped = grouped.select("first", "dl_file_id", "dois", expanded.alias("rows"))
+    rows = F.col("rows")
     first = F.col("first")
     return grouped.select(
         *[first["m"][c].alias(c) for c in ["access", "platform", "experimental_strategy",
@@ -121,7 +128,7 @@ def file_case_documents(t: Staging, file_id: object = None, release: object = No
         first["m"]["data_type"].alias("data_type"),
         first["package_id"].alias("package_id"),
         F.transform(F.sort_array("dois"), lambda d: d["doi"]).alias("dois"),
-        nest_cases(F.flatten(F.transform("cases", lambda c: c["rows"]))).alias("cases"),
+        nest_cases(rows).alias("cases"),
     )
 
 

@@ -110,8 +110,10 @@ class Staging:
         """
         if table not in self.narrow_scans:
             return df
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(partitions, "file_id")
+        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        if setting.isdigit():
+            return df.repartition(int(setting), "file_id")
+        return df.repartition("file_id")
 
     def tables(self) -> dict[str, DataFrame]:
         """Table name -> DataFrame as stored (participant with its raw bytes)."""
