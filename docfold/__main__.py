@@ -1,7 +1,6 @@
 """Run one job over a catalogue folder and write its result as Parquet.
 
     python -m docfold <job> <catalogue folder> <output path> [name=value ...]
-    spark-submit docfold/__main__.py <job> <catalogue folder> <output path> [name=value ...]
 
 ``name=value`` pairs are passed to the job as keyword arguments (for example
 ``release=8.00`` or ``file_id=<public id>``).  Run without arguments to list the jobs.
