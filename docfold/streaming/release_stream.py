@@ -31,6 +31,11 @@ RETIRED = "dl_file_id string, release_sunset_version decimal(10,2), copies bigin
 MAXIMA = "latest decimal(10,2)"
 
 
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def release_row_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Release rows as a stream.
 
@@ -77,7 +82,7 @@ def stream_daily_load_counts(rows: DataFrame, landing: str, checkpoint: str) ->
     spark.createDataFrame([], DAILY).write.mode("overwrite").parquet(f"{landing}/batch_id=-1")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date("loaded_at").alias("day"), "file_id")
+        (batch.select(utc_day("loaded_at").alias("day"), "file_id")
          .groupBy("day", "file_id").agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}"))
 
