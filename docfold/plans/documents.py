@@ -162,11 +162,27 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
     """
     per_file = _per_file(t, file_id, release, nested=False)
     set_fields = ["experimental_strategy", "workflow_type", "dois", *_PARTICIPANT_FIELDS]
-    grouped = per_file.groupBy("dl_file_id").agg(
-        F.min(F.struct("file_id", "first_participant", "first_release", "file_name",
-                       "file_size", "package_id")).alias("first"),
-        F.sum(_flat_row_count(per_file)).alias("rows"),
-        *[F.flatten(F.collect_list(c)).alias(c) for c in set_fields],
+    # Per public id, the file-level rows (first row, row count) and the individual set
+    # elements travel as one union, so every set is a collect_set over elements: partial
+    # aggregation removes repeats before the shuffle, and a public id held by very many files
+    # gathers only its distinct values, never one list per file.
+    no_text = F.lit(None).cast("string")
+    files = per_file.select(
+        "dl_file_id",
+        F.struct("file_id", "first_participant", "first_release", "file_name", "file_size",
+                 "package_id").alias("first"),
+        _flat_row_count(per_file).alias("rows"),
+        F.lit(None).cast("int").alias("k"), no_text.alias("v"))
+    tagged = F.concat(*[_tag_elements(F.col(c), i) for i, c in enumerate(set_fields)])
+    elements = (per_file.select("dl_file_id", F.inline(tagged))
+                .where(F.col("v").isNotNull() & (F.col("v") != ""))
+                .select("dl_file_id", F.lit(None).cast(files.schema["first"].dataType)
+                        .alias("first"), F.lit(None).cast("bigint").alias("rows"), "k", "v"))
+    grouped = files.unionByName(elements).groupBy("dl_file_id").agg(
+        F.min("first").alias("first"),
+        F.sum("rows").alias("rows"),
+        *[F.collect_set(F.when(F.col("k") == i, F.col("v"))).alias(c)
+          for i, c in enumerate(set_fields)],
     )
     first = F.col("first")
     m = first["first_release"]
@@ -194,6 +210,13 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
     return grouped.select(*[fields[c].alias(c) for c in schemas.SEARCH_COLUMNS])
 
 
+def _tag_elements(values: Column, k: int) -> Column:
+    """The elements of a set column as ``(k, v)`` structs (none for a NULL set)."""
+    def tag(v: Column) -> Column:
+        return F.struct(F.lit(k).alias("k"), v.alias("v"))
+    return F.transform(F.coalesce(values, F.array().cast("array<string>")), tag)
+
+
 def document_row_counts(t: Staging) -> DataFrame:
     """Per public id with flat rows: the number of flat rows its document folds."""
     per_file = (scoped_files(t).where(F.col("dl_file_id").isNotNull())
