@@ -125,6 +125,19 @@ def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
         deliver, "id string, seq int, op string, batch string, status string")
 
 
+def _local_folder(folder: str) -> str:
+    """A folder Python file I/O can write: a plain path or a ``file:`` URI, made absolute."""
+    if folder.startswith("file://"):
+        folder = folder[len("file://"):]
+    elif folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    elif "://" in folder:
+        raise ValueError(f"FolderTransport writes with local file I/O; cannot write to {folder}")
+    if not os.path.isabs(folder):
+        raise ValueError(f"FolderTransport needs an absolute folder, got {folder}")
+    return folder
+
+
 class FolderTransport:
     """A ``send`` that drops each request body into a folder, named by its content hash.
 
@@ -133,7 +146,7 @@ class FolderTransport:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = _local_folder(folder)
 
     def __call__(self, body: str) -> list[str]:
         os.makedirs(self.folder, exist_ok=True)

@@ -77,6 +77,15 @@ def test_submit_bulk_batches_and_receipts(spark, t, scratch):
     assert sum(b.count('{"update"') + b.count('{"delete"') for b in bodies) == 9
 
 
+def test_folder_transport_takes_file_uris_only(scratch):
+    assert FolderTransport("file:" + scratch).folder == scratch
+    assert FolderTransport("file://" + scratch).folder == scratch
+    with pytest.raises(ValueError):
+        FolderTransport("hdfs://cluster/outbox")
+    with pytest.raises(ValueError):
+        FolderTransport("relative/outbox")
+
+
 def test_submit_bulk_failure_surfaces(spark, t):
     def broken(body):
         raise ConnectionError("index unreachable")
