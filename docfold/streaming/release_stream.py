@@ -15,8 +15,6 @@ everything present and stops; a long-running deployment uses a processing-time t
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +37,19 @@ def utc_day(ts: str) -> F.Column:
 def release_row_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Release rows as a stream.
 
-    ``source`` is a folder that receives Parquet files of release rows, or a single Parquet
-    file (its folder is watched for files of that name).
+    ``source`` is a folder that receives Parquet files of release rows (a table folder), or a
+    single Parquet file, in which case its folder is watched for files of that name.  Which of
+    the two it is comes from Spark's own listing, so any file system works.
     """
     reader = (spark.readStream.schema(schemas.AR_FILE_INFO)
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if source.endswith(".parquet") and not os.path.isdir(source):
-        folder, name = os.path.split(source)
+    path = source.rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    listed = spark.read.schema(schemas.AR_FILE_INFO).parquet(path).inputFiles()
+    if listed and not any(f"/{name}/" in f for f in listed):
+        folder = path.rsplit("/", 1)[0]
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return reader.parquet(path)
 
 
 def _run(stream_writer, checkpoint: str) -> None:

@@ -51,3 +51,15 @@ def test_restart_picks_up_only_new_files(spark, sf0001, scratch):
         release_stream.release_row_stream(spark, incoming), file, f"{work}/result",
         f"{work}/checkpoint2")
     assert_same_bag(counts, duck(sf0001), reference_sql("release_file_counts"))
+
+
+def test_stream_reads_a_table_folder_named_like_a_file(spark, sf0001, scratch):
+    catalogue = os.path.join(scratch, "catalogue")
+    for name in ["data_file", "ar_file_info"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(
+            f"{catalogue}/{name}.parquet")
+    file = spark.read.parquet(f"{catalogue}/data_file.parquet")
+    stream = release_stream.release_row_stream(spark, f"{catalogue}/ar_file_info.parquet")
+    counts = release_stream.stream_release_file_counts(
+        stream, file, f"{scratch}/result", f"{scratch}/checkpoint")
+    assert_same_bag(counts, duck(sf0001), reference_sql("release_file_counts"))
