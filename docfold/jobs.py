@@ -127,7 +127,12 @@ def write_bulk_ndjson(spark: SparkSession, catalog_dir: str, path: str | None =
 
 def submit_bulk_batches(spark: SparkSession, catalog_dir: str, send=None,
                         batch_size: int = 500) -> DataFrame:
-    """Deliver the full change set in batches; without ``send``, into a drop folder."""
+    """Deliver the full change set in batches.
+
+    Without ``send`` the batches go to a drop folder below ``spark.checkpoint.dir``, which then
+    must be a local or mounted path visible to every executor; pass a ``send`` that talks to
+    the search index otherwise.
+    """
     send = send or bulk.FolderTransport(scratch_path(spark, "bulk_outbox"))
     return bulk.submit_bulk(changes_full(spark, catalog_dir), send, batch_size)
 
