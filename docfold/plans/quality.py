@@ -6,10 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from docfold.functions.cleaning import normal_form
 from docfold.functions.releases import release_literal
 from docfold.operators.joins import files_with_active_release, join_participants
+from docfold.session import materialize
 from docfold.sources.staging import Staging
 
 #: Tables whose first column is a key, and the reference columns checked against parents.
@@ -122,24 +124,25 @@ def invalid_sunset_rows(ar_file_info: DataFrame) -> DataFrame:
                               & (F.col("release_sunset_version") <= F.col("release_version")))
 
 
-#: Most distinct releases the late-row check holds as one lookup array.
+#: Most distinct releases the late-row check holds as one lookup array; beyond it the check
+#: switches to a time-ordered scan.
 MAX_RELEASES = 100_000
 
 
-def late_release_rows(ar_file_info: DataFrame) -> DataFrame:
+def late_release_rows(ar_file_info: DataFrame, max_releases: int = MAX_RELEASES) -> DataFrame:
     """Release rows loaded at or after the start of a newer release's loading.
 
     A release starts at its earliest ``loaded_at``.  The latest release that had started by a
     row's load time decides: the row is late when that release is newer than the row's own,
-    and it is reported as ``newest_started``.  The release starts (one entry per distinct
-    release) travel as a single scalar-subquery array, so the rows need no join.
+    and it is reported as ``newest_started``.  With up to ``max_releases`` distinct releases
+    the release starts travel as one scalar-subquery array, so the rows need no join; with
+    more, the same answer comes from a time-ordered scan.
     """
     starts = (ar_file_info.where(F.col("release_version").isNotNull())
               .groupBy("release_version").agg(F.min("loaded_at").alias("start")))
+    if starts.limit(max_releases + 1).count() > max_releases:
+        return late_release_rows_by_scan(ar_file_info)
     table = starts.agg(F.collect_list(F.struct("start", "release_version")).alias("s"))
-    table = table.select(F.when(F.size("s") > MAX_RELEASES,
-                                F.raise_error(F.lit("too many distinct releases")))
-                         .otherwise(F.col("s")).alias("s"))
     started = F.array_max(F.transform(
         F.filter("_starts", lambda s: s["start"] <= F.col("loaded_at")),
         lambda s: s["release_version"]))
@@ -149,6 +152,39 @@ def late_release_rows(ar_file_info: DataFrame) -> DataFrame:
     return rows.where(F.col("newest_started") > F.col("release_version"))
 
 
+def late_release_rows_by_scan(ar_file_info: DataFrame) -> DataFrame:
+    """``late_release_rows`` for any number of releases, as one pass in load-time order.
+
+    Release start events and rows are range sorted by time (a start sorts before a row loaded
+    at the same instant) and pinned in the shared checkpoint folder.  The latest release
+    started by a row's time is the running maximum inside its partition combined with the
+    maximum of all earlier partitions (one row per partition).
+    """
+    rows = ar_file_info.where(F.col("release_version").isNotNull())
+    starts = rows.groupBy("release_version").agg(F.min("loaded_at").alias("start"))
+    release = rows.schema["release_version"].dataType
+    events = starts.select(
+        F.col("start").alias("_t"), F.lit(0).alias("_kind"), F.col("release_version").alias("_w"),
+        F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast(release)
+        .alias("release_version"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    items = rows.select(F.col("loaded_at").alias("_t"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast(release).alias("_w"), "file_id", "release_version",
+                        "loaded_at")
+    ordered = materialize(events.unionByName(items).sort("_t", "_kind")
+                          .withColumn("_part", F.spark_partition_id()), "late_rows")
+    earlier = (ordered.groupBy("_part").agg(F.max("_w").alias("_pmax"))
+               .select("_part", F.max("_pmax").over(
+                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+                   .alias("_carry")))
+    inside = Window.partitionBy("_part").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    scanned = (ordered.join(F.broadcast(earlier), "_part")
+               .withColumn("newest_started", F.greatest(F.max("_w").over(inside), "_carry")))
+    return (scanned.where((F.col("_kind") == 1)
+                          & (F.col("newest_started") > F.col("release_version")))
+            .select("file_id", "release_version", "loaded_at", "newest_started"))
+
+
 def files_without_participant(t: Staging) -> DataFrame:
     """Active files of a known metadata type that no link ties to an existing participant."""
     active = files_with_active_release(t.file, t.ar_file_info, t.metadata_type)

@@ -118,3 +118,16 @@ def test_review_sample_is_reproducible_and_sized(spark, sf001):
     other = sorted(r.file_id for r in jobs.review_sample_documents(spark, sf001, 0.01, 6)
                    .collect())
     assert other != first
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_late_rows_scan_matches_reference_sql(spark, request, folder):
+    from docfold.plans.quality import late_release_rows, late_release_rows_by_scan
+    from docfold.plans.reference_sql import reference_sql
+    from docfold.sources.staging import read_staging
+    from tests.support import assert_same_bag
+    path = request.getfixturevalue(folder)
+    ar = read_staging(spark, path).ar_file_info
+    assert_same_bag(late_release_rows_by_scan(ar), duck(path), reference_sql("late_release_rows"))
+    assert_same_bag(late_release_rows(ar, max_releases=3), duck(path),
+                    reference_sql("late_release_rows"))
