@@ -11,7 +11,9 @@ size bands where whole segments would bring too many chance meetings, fewer and
 are used, each indexed also with any one shingle left out, so they tolerate one difference.
 
 Documents with equal sets are one node.  Within a large bucket only a few pivots are compared
-with the others; after each round, members that are already connected need no comparison.
+with the others; after each round, members that are already connected need no comparison.  Nor
+do sets whose parities differ too much: each shingle that only one set has flips one of
+``PARITY_BITS`` bits, so the bits that differ are a lower bound for the shingles that do.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,6 +34,8 @@ from docfold.session import materialize
 LEAST, MOST = 4, 5
 #: Counters in which each task looks for very common shingles, as a power of two.
 COUNTER_BITS = 20
+#: Bits in which a set's parities are kept.
+PARITY_BITS = 512
 #: Assumed chance that an unrelated document holds a given shingle that is not very common.
 SHARED = 0.003
 _U = np.uint64
@@ -63,6 +67,14 @@ def set_hashes(rows: np.ndarray, found: np.ndarray, count: int) -> tuple[np.ndar
     return np.diff(edges), mix(total[edges[1:]] - total[edges[:-1]]).view(np.int64)
 
 
+def parities(rows: np.ndarray, found: np.ndarray, count: int) -> pa.Array:
+    """For every row, whether an odd number of its shingles falls on each bit, as 64-bit numbers."""
+    bits = np.zeros((count, PARITY_BITS), np.uint8)
+    np.bitwise_xor.at(bits, (rows, (found % _U(PARITY_BITS)).astype(np.int64)), 1)
+    words = np.packbits(bits, axis=1).view(np.int64).reshape(-1)
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(words))
+
+
 def spoiled(size, partner):
     """Most differences that two similar sets of these sizes can have."""
     return (MOST - LEAST) * (size + partner) // (MOST + LEAST)
@@ -127,7 +139,8 @@ def index_entries(rows: np.ndarray, found: np.ndarray, size: np.ndarray, common:
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``size`` and ``node`` (set hash) per row; each task adds a row of common counters."""
+    """``id``, ``size``, ``node`` (set hash) and ``parity`` per row; each task adds a row of common
+    counters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, counters, total = 0, np.zeros(1 << COUNTER_BITS, np.int64), 0
         kind = None
@@ -140,19 +153,20 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
                 seen, total = seen + block.rows, total + len(found)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[block.first:block.first + block.rows], pa.array(size, pa.int64()),
-                    pa.array(node), pa.nulls(block.rows, pa.list_(pa.int32()))], _SUMMARY)
+                    pa.array(node), parities(rows, found, block.rows),
+                    pa.nulls(block.rows, pa.list_(pa.int32()))], _SUMMARY)
         if kind is not None:
-            usual = 8 + 8 * total / len(counters) + seen / 200
+            usual = 4 + 4 * total / len(counters) + seen / 1000
             slots = np.nonzero(counters > usual)[0].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.nulls(1, kind), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
-                pa.array([slots], pa.list_(pa.int32()))], _SUMMARY)
+                pa.nulls(1, pa.list_(pa.int64())), pa.array([slots], pa.list_(pa.int32()))], _SUMMARY)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, size long, node long, common array<int>")
+    return docs.mapInArrow(run, f"id {kind}, size long, node long, parity array<long>, common array<int>")
 
 
-_SUMMARY = ["id", "size", "node", "common"]
+_SUMMARY = ["id", "size", "node", "parity", "common"]
 
 
 def _buckets(docs: DataFrame, words: int, common: np.ndarray, plan: dict) -> DataFrame:
@@ -202,6 +216,16 @@ def _similar(pairs: DataFrame, words: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _may_be_similar() -> Column:
+    """False only where sizes or parities rule similarity out."""
+    flipped = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        flipped += F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_a", F.lit(i))))
+    size, partner = F.col("size"), F.col("size_a")
+    return ((F.least(size, partner) * MOST >= F.greatest(size, partner) * LEAST)
+            & (flipped * (MOST + LEAST) <= (size + partner) * (MOST - LEAST)))
+
+
 def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                    words: int = 5) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every row.
@@ -233,30 +257,33 @@ def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
               .groupBy("node").agg(F.min("id").alias("id")))
     texts = materialize(docs.join(chosen, "id").select("node", "text"), "shingle-texts")
 
+    sets = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
     labels, links, pivots = None, None, 3
     while True:
         ranked = members.withColumn("rank", F.row_number().over(order))
         pivot = ranked.where(F.col("rank") <= pivots).select(
-            "signature", F.col("node").alias("a"), F.col("rank").alias("pivot"),
-            *([F.col("root").alias("root_a")] if labels is not None else []))
-        pairs = ranked.join(pivot, "signature").where(F.col("rank") > F.col("pivot"))
+            "signature", *[F.col(c).alias(f"{c}_a") for c in ranked.columns if c != "signature"])
+        open_pair = F.col("rank") > F.col("rank_a")
         if labels is not None:
-            pairs = pairs.where(F.col("root") != F.col("root_a"))
-        pairs = pairs.select("a", F.col("node").alias("b")).distinct()
+            open_pair &= (F.col("root") != F.col("root_a")) & _may_be_similar()
+        pairs = ranked.join(pivot, "signature").where(open_pair)
+        pairs = pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
         found = _similar(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), words)
         found = materialize(found, "shingle-links")
-        links = found if links is None else links.unionByName(found)
-        labels = materialize(connected_components(links), "shingle-groups")
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = materialize(connected_components(links), "shingle-groups")
         rest = (ranked.where(F.col("rank") > pivots).select("signature", "node")
                 .join(labels.withColumnRenamed("vertex", "node"), "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
         open_buckets = rest.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        members = materialize(rest.join(open_buckets.select("signature"), "signature", "left_semi"), "shingle-buckets")
+        members = materialize(rest.join(open_buckets.select("signature"), "signature", "left_semi")
+                              .join(sets, "node"), "shingle-buckets")
         if members.isEmpty():
             break
         pivots *= 4
 
-    placed = rows.join(labels.withColumnRenamed("vertex", "node"), "node", "left").withColumn(
+    placed = rows.drop("parity").join(labels.withColumnRenamed("vertex", "node"), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     names = placed.where("size > 0").groupBy("root").agg(F.min("id").alias("name"))
     return placed.join(names, "root", "left").select(
