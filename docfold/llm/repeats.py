@@ -201,7 +201,7 @@ def cut_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text", leng
               .where("(again or low != high) and (previous is null or previous != struct(id, at) or not again)")
               .select("id", "at", "core", "again", (F.col("size") > SPLIT_ABOVE).alias("large")))
     shared = materialize(shared, "repeat-anchors")
-    compared = _repeated_windows(_contexts(shared.where("not again"), keyed.dropDuplicates(["id", "text"]), length), length)
+    compared = _repeated_windows(_contexts(shared.where("not again"), keyed, length), length)
     covers = (shared.where("again").select("id", "at", F.lit(length - CORE).alias("before"), F.lit(length).alias("after"))
               .unionByName(compared).groupBy("id")
               .agg(F.collect_list(F.struct("at", "before", "after")).alias("covers")))
