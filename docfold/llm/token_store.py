@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +53,8 @@ class WordEncoder:
             plain = _PLAIN.fullmatch(word.lower()) if word.isascii() else None
             if plain and plain[1] != word:
                 ids = np.concatenate([self._word(part) for part in plain.groups() if part])
+            elif plain:  # already in the form that the model itself gets
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], np.uint32)
             else:
                 ids = self._encode(word)
             self.known[word] = ids
@@ -77,6 +80,12 @@ class WordEncoder:
         return ids, np.diff(last, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so they share its known words."""
+    return WordEncoder(model)
+
+
 def pack(ids: np.ndarray) -> list[bytes]:
     """Byte planes of each block of ids, compressed one by one: four for every block."""
     squeeze = zstandard.ZstdCompressor(level=3).compress
@@ -104,7 +113,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, *, id: str = "
     schema = _CHUNK.format(id=kept.schema["id"].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, chunk = WordEncoder(model.value), TaskContext.get().partitionId(), 0
+        encoder, shard, chunk = _encoder(model.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, sizes = encoder.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(np.uint32)
