@@ -14,6 +14,7 @@ characters in a row form one unknown token, or one token per byte if the vocabul
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -89,13 +90,19 @@ class UnigramCounter:
         return total
 
 
+@lru_cache(maxsize=1)
+def _counter(pieces: tuple[tuple[str, float], ...]) -> UnigramCounter:
+    """One counter for all tasks of a Python worker, so they share its known words."""
+    return UnigramCounter(pieces)
+
+
 def count_tokens(docs: DataFrame, pieces: Iterable[tuple[str, float]], *, id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``id`` and ``n_tokens`` of every row; a null text has no tokens, repeated rows count alike."""
-    pieces = docs.sparkSession.sparkContext.broadcast(list(pieces))
+    pieces = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = UnigramCounter(pieces.value)
+        counter = _counter(pieces.value)
         for batch in batches:
             counts = [counter.count(t or "") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())],
