@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 #: Distinct words whose ids one task keeps.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _PLAIN = re.compile(r"([a-z]+)([^a-z\s']?)")
 _CHUNK = "shard int, chunk int, n_ids long, docs array<struct<id:{id},n:int>>, planes array<binary>"
 
@@ -41,22 +42,20 @@ class WordEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _word(self, word: str) -> np.ndarray:
+    def _word(self, word: str) -> bytes:
+        """The word's ids as 32-bit numbers."""
         ids = self.known.get(word)
         if ids is None:
             # A letter run and the mark after it are separate pieces, so marks share the work.
             plain = _PLAIN.fullmatch(word.lower()) if word.isascii() else None
             if plain and plain[1] != word:
-                ids = np.concatenate([self._word(part) for part in plain.groups() if part])
+                ids = b"".join(self._word(part) for part in plain.groups() if part)
             elif plain:  # already in the form that the model itself gets
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], np.uint32)
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
             else:
-                ids = self._encode(word)
+                ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
             self.known[word] = ids
         return ids
 
@@ -69,9 +68,9 @@ class WordEncoder:
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = pc.list_flatten(words).dictionary_encode()
         pieces = [self._word(w) for w in coded.dictionary.to_pylist()]
-        sizes = np.array([len(p) for p in pieces], np.int64)
+        sizes = np.array([len(p) // 4 for p in pieces], np.int64)
         starts = np.cumsum(sizes) - sizes
-        pool = np.concatenate([*pieces, np.zeros(0, np.uint32)])
+        pool = np.frombuffer(b"".join(pieces), np.uint32)
         code = coded.indices.to_numpy()
         length = sizes[code]
         ends = np.cumsum(length)
