@@ -11,6 +11,7 @@ take their file id or release as a parameter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docfold import schemas
 from docfold.operators import aggregates
@@ -115,6 +116,20 @@ def changes_for_release(spark: SparkSession, catalog_dir: str, release: object)
     return changes.index_changes(staging(spark, catalog_dir), release=release)
 
 
+def changes_for_file_and_release(spark: SparkSession, catalog_dir: str, file_id: object = None,
+                                 release: object = None) -> DataFrame:
+    """The change set of one public id whose deletes are those of one release, laid out flat.
+
+    By default the latest release, and the smallest id that gets both an upsert and a delete.
+    """
+    t = staging(spark, catalog_dir)
+    if file_id is None:
+        both = changes.upserted_and_deleted_ids(changes.index_changes(t, release=release))
+        file_id = F.lit(both.agg(F.min("dl_file_id")).first()[0]).cast("string")
+    found = changes.index_changes(t, file_id=file_id, release=release)
+    return found.select("id", "seq", "op", *documents.flat_document("doc"))
+
+
 def upserted_and_deleted_ids(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return changes.upserted_and_deleted_ids(changes_full(spark, catalog_dir))
 
@@ -129,9 +144,8 @@ def submit_bulk_batches(spark: SparkSession, catalog_dir: str, send=None,
                         batch_size: int = 500) -> DataFrame:
     """Deliver the full change set in batches.
 
-    Without ``send`` the batches go to a drop folder below ``spark.checkpoint.dir``, which then
-    must be a local or mounted path visible to every executor; pass a ``send`` that talks to
-    the search index otherwise.
+    Without ``send`` the batches go to a drop folder below ``spark.checkpoint.dir``; pass a
+    ``send`` that talks to the search index otherwise.
     """
     send = send or bulk.FolderTransport(scratch_path(spark, "bulk_outbox"))
     return bulk.submit_bulk(changes_full(spark, catalog_dir), send, batch_size)
@@ -180,6 +194,17 @@ def apply_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
                                      changes_full(spark, catalog_dir))
 
 
+def apply_changes_for_release(spark: SparkSession, catalog_dir: str,
+                              release: object = None) -> DataFrame:
+    """The stored index after one release's change set (by default the latest), laid out flat."""
+    t = staging(spark, catalog_dir)
+    if release is None:
+        release = aggregates.require_latest_release(t.ar_file_info)
+    after = index_table.apply_changes(stored_index(spark, catalog_dir),
+                                      changes.index_changes(t, release=release))
+    return after.select("doc_id", *documents.flat_document(), "indexed_at")
+
+
 def index_count(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return index_table.index_count(stored_index(spark, catalog_dir))
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from docfold.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
@@ -41,7 +39,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(vertex, root)`` for every vertex of the undirected ``(a, b)`` bigint edge list.
+    """``(vertex, root)`` for every vertex of the undirected edge list ``(a, b)`` of whole numbers.
 
     ``root`` is the smallest vertex of the component.
     """
@@ -51,11 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct())
     current = materialize(current, "components")
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(current):
         current = materialize(_small_star(_large_star(current)), "components")
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return (vertices.join(current.withColumnRenamed("a", "vertex"), "vertex", "left")
             .select("vertex", F.coalesce("b", "vertex").alias("root")))

@@ -44,4 +44,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
 def zip_by_position(left: DataFrame, right: DataFrame, position: str = "position") -> DataFrame:
     """Set two numbered tables side by side by position; the shorter side is padded with NULLs."""
-    return left.join(right, position, "full")
+    last = left.agg(F.coalesce(F.max(position), F.lit(0))).scalar()
+    return left.join(right, position, "left").unionByName(
+        right.where(F.col(position) > last), allowMissingColumns=True)

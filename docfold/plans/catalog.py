@@ -14,16 +14,31 @@ from pyspark.sql import functions as F
 from docfold import schemas
 from docfold.operators.filters import filter_active, filter_file, filter_release
 from docfold.operators.joins import join_dois, join_metadata, join_participants
-from docfold.sources.staging import Staging
+from docfold.sources.staging import Staging, by_file
 
 _FILE_COLUMNS = ["file_id", "dl_file_id", "file_name", "file_size", "package_id"]
 
 
+def scope(t: Staging, file_id: object = None, release: object = None) -> Staging:
+    """The catalogue with only the files of one public id or release in its file-keyed tables.
+
+    Links are narrowed before they are joined or aggregated, so a small scope stays small work.
+    """
+    if file_id is not None:
+        wanted = filter_file(t.file, file_id).select("file_id")
+    elif release is not None:
+        wanted = filter_release(filter_active(t.ar_file_info), release).select("file_id")
+    else:
+        return t
+    return t.with_tables(**{name: getattr(t, name).join(wanted, "file_id", "left_semi")
+                            for name in ("file", "file_participant", "doi_files", "ar_file_info")})
+
+
 def scoped_files(t: Staging, file_id: object = None) -> DataFrame:
     files = t.file.select(*_FILE_COLUMNS)
     if file_id is not None:
         files = filter_file(files, file_id)
-    return t.by_file("data_file", files)
+    return by_file(files)
 
 
 def scoped_release_rows(t: Staging, release: object = None) -> DataFrame:
@@ -31,12 +46,12 @@ def scoped_release_rows(t: Staging, release: object = None) -> DataFrame:
     rows = filter_active(t.ar_file_info).select("file_id", "metadata_type_id", "release_version")
     if release is not None:
         rows = filter_release(rows, release)
-    return t.by_file("ar_file_info", join_metadata(rows, t.metadata_type))
+    return by_file(join_metadata(rows, t.metadata_type))
 
 
 def participant_links(t: Staging) -> DataFrame:
     links = t.file_participant.select("file_id", "participant_id")
-    return t.by_file("file_participant", join_participants(links, t.participant))
+    return by_file(join_participants(links, t.participant))
 
 
 def flat_rows(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
@@ -46,10 +61,11 @@ def flat_rows(t: Staging, file_id: object = None, release: object = None) -> Dat
     """
     if file_id is not None:
         release = None
+    t = scope(t, file_id, release)
     files = scoped_files(t, file_id)
     rows = files.join(scoped_release_rows(t, release), "file_id")
     rows = rows.join(participant_links(t), "file_id")
-    dois = t.by_file("doi_files", join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
+    dois = by_file(join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
     return rows.join(dois, "file_id", "left")
 
 

@@ -25,14 +25,17 @@ from docfold import schemas
 from docfold.functions.cleaning import blank_to_null, clean_set
 from docfold.functions.keys import file_name_sort_key, participant_sort_key, platform_sort_key
 from docfold.operators.aggregates import latest_release_column
-from docfold.plans.catalog import participant_links, scoped_files, scoped_release_rows
+from docfold.plans.catalog import participant_links, scope, scoped_files, scoped_release_rows
 from docfold.operators.joins import join_dois, label_latest_release
-from docfold.sources.staging import Staging
+from docfold.sources.staging import Staging, by_file
 
 RECENTLY_RELEASED = "Recently Released"
 
 _METADATA_FIELDS = ["access", "platform", "experimental_strategy", "data_category",
                     "workflow_type", "data_format", "data_type"]
+#: Scalar fields of a nested document, in the order in which it holds them.
+_SCALARS = ["access", "platform", "experimental_strategy", "data_category", "workflow_type",
+            "file_id", "file_name", "data_format", "file_size", "data_type", "package_id"]
 _PARTICIPANT_FIELDS = ["redcap_id", "sample_type", "tissue_type", "age_binned", "sex",
                        "protocol", "tissue_source"]
 
@@ -59,7 +62,7 @@ def _participant_part(t: Staging, with_lists: bool, with_sets: bool) -> DataFram
 
 
 def _doi_part(t: Staging, keep_null: bool) -> DataFrame:
-    links = t.by_file("doi_files", join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
+    links = by_file(join_dois(t.doi_files.select("file_id", "doi_id"), t.doi))
     dois = (F.collect_set(F.struct("doi")) if keep_null else F.collect_set("doi")).alias("dois")
     return links.groupBy("file_id").agg(F.count(F.lit(1)).alias("doi_rows"), dois)
 
@@ -68,6 +71,7 @@ def _per_file(t: Staging, file_id: object, release: object, nested: bool) -> Dat
     """One row per file that yields flat rows, with its three parts."""
     if file_id is not None:
         release = None
+    t = scope(t, file_id, release)
     files = scoped_files(t, file_id).where(F.col("dl_file_id").isNotNull())
     per_file = (files
                 .join(_release_part(t, release, with_sets=not nested), "file_id")
@@ -152,6 +156,17 @@ def nest_cases(rows: Column) -> Column:
     )
 
 
+def flat_document(doc: str | None = None) -> list[Column]:
+    """The fields of a nested document as plain columns, its case lists after ``dois``.
+
+    ``doc`` names the struct column that holds the document; without it the fields are columns.
+    """
+    paths = [*_SCALARS, "dois", "cases.tissue_source",
+             *[f"cases.samples.{c}" for c in ("participant_id", "tissue_type", "sample_type", "protocol")],
+             "cases.demographics.sex", "cases.demographics.age"]
+    return [F.col(f"{doc}.{p}" if doc else p).alias(p.rsplit(".", 1)[-1]) for p in paths]
+
+
 def search_documents(t: Staging, file_id: object = None, release: object = None) -> DataFrame:
     """One sparse flat search document per public file id.
 
@@ -162,23 +177,23 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
     """
     per_file = _per_file(t, file_id, release, nested=False)
     set_fields = ["experimental_strategy", "workflow_type", "dois", *_PARTICIPANT_FIELDS]
-    # Per public id, the file-level rows (first row, row count) and the individual set
-    # elements travel as one union, so every set is a collect_set over elements: partial
-    # aggregation removes repeats before the shuffle, and a public id held by very many files
-    # gathers only its distinct values, never one list per file.
-    no_text = F.lit(None).cast("string")
-    files = per_file.select(
-        "dl_file_id",
+    # Per public id, one entry per file (first row, row count) and one per set element travel
+    # together, so every set is a collect_set over elements: partial aggregation removes repeats
+    # before the shuffle, and a public id held by very many files gathers only its distinct
+    # values, never one list per file.
+    per_file = per_file.select("*", F.struct(
         F.struct("file_id", "first_participant", "first_release", "file_name", "file_size",
                  "package_id").alias("first"),
-        _flat_row_count(per_file).alias("rows"),
-        F.lit(None).cast("int").alias("k"), no_text.alias("v"))
-    tagged = F.concat(*[_tag_elements(F.col(c), i) for i, c in enumerate(set_fields)])
-    elements = (per_file.select("dl_file_id", F.inline(tagged))
-                .where(F.col("v").isNotNull() & (F.col("v") != ""))
-                .select("dl_file_id", F.lit(None).cast(files.schema["first"].dataType)
-                        .alias("first"), F.lit(None).cast("bigint").alias("rows"), "k", "v"))
-    grouped = files.unionByName(elements).groupBy("dl_file_id").agg(
+        _flat_row_count(per_file).alias("rows"), F.lit(None).cast("int").alias("k"),
+        F.lit(None).cast("string").alias("v")).alias("entry"))
+    first_type = per_file.schema["entry"].dataType["first"].dataType
+    tagged = F.filter(F.concat(*[_tag_elements(F.col(c), i) for i, c in enumerate(set_fields)]),
+                      lambda x: x["v"].isNotNull() & (x["v"] != ""))
+    elements = F.transform(tagged, lambda x: F.struct(
+        F.lit(None).cast(first_type).alias("first"), F.lit(None).cast("bigint").alias("rows"),
+        x["k"].alias("k"), x["v"].alias("v")))
+    entries = per_file.select("dl_file_id", F.inline(F.concat(F.array("entry"), elements)))
+    grouped = entries.groupBy("dl_file_id").agg(
         F.min("first").alias("first"),
         F.sum("rows").alias("rows"),
         *[F.collect_set(F.when(F.col("k") == i, F.col("v"))).alias(c)
@@ -224,7 +239,7 @@ def document_row_counts(t: Staging) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("release_rows")), "file_id")
                 .join(participant_links(t).groupBy("file_id")
                       .agg(F.count(F.lit(1)).alias("participant_rows")), "file_id")
-                .join(t.by_file("doi_files", t.doi_files.select("file_id")).groupBy("file_id")
+                .join(by_file(t.doi_files.select("file_id")).groupBy("file_id")
                       .agg(F.count(F.lit(1)).alias("doi_rows")), "file_id", "left")
                 .withColumn("doi_rows", F.coalesce("doi_rows", F.lit(1))))
     return per_file.groupBy("dl_file_id").agg(F.sum(_flat_row_count(per_file)).alias("flat_rows"))

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from docfold.operators.components import connected_components
 from docfold.operators.ranking import top_n
 
-_LIMIT = 2 ** 62
-
-
-def _vertex(column: str, kind: int) -> F.Column:
-    """Files and participants share one id space: file f is 2f, participant p is 2p + 1."""
-    c = F.col(column)
-    safe = F.when((c >= -_LIMIT) & (c < _LIMIT), c).otherwise(
-        F.raise_error(F.lit(f"{column} outside the supported id range")))
-    return safe * 2 + kind
+#: Whole numbers wide enough for file ids and, above them, participant ids.
+_VERTEX = "decimal(20,0)"
 
 
 def file_participant_components(file_participant: DataFrame) -> DataFrame:
@@ -24,13 +17,14 @@ def file_participant_components(file_participant: DataFrame) -> DataFrame:
 
     Every link row is an edge, whether or not its ids exist in the other tables.
     """
-    edges = file_participant.select(_vertex("file_id", 0).alias("a"),
-                                    _vertex("participant_id", 1).alias("b"))
-    roots = connected_components(edges)
-    files = (roots.where(F.pmod("vertex", F.lit(2)) == 0)
-             .select(F.shiftright("vertex", 1).alias("file_id"), "root"))
-    smallest = files.groupBy("root").agg(F.min("file_id").alias("component"))
-    return files.join(smallest, "root").select("file_id", "component")
+    number = lambda value: F.lit(str(value)).cast(_VERTEX)
+    edges = file_participant.select(
+        F.col("file_id").cast(_VERTEX).alias("a"),
+        (F.col("participant_id").cast(_VERTEX) + number(2 ** 64)).cast(_VERTEX).alias("b"))
+    # Every component has a file, and files come first, so its root is its smallest file.
+    return (connected_components(edges).where(F.col("vertex") < number(2 ** 63))
+            .select(F.col("vertex").cast("bigint").alias("file_id"),
+                    F.col("root").cast("bigint").alias("component")))
 
 
 def participant_cooccurrence_top_pairs(file_participant: DataFrame, n: int = 100,

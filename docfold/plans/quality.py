@@ -69,12 +69,15 @@ def staging_validation_report(t: Staging) -> DataFrame:
 
 
 def dangling_references(t: Staging) -> DataFrame:
-    """Each reference value that points at no parent row, with the number of rows holding it."""
+    """Each reference value that points at no parent row, with the number of rows holding it.
+
+    Rows are counted per value before the join, so a value that many rows repeat stays one row.
+    """
     tables = t.tables()
     parts = [
-        _dangling(tables[child], column, tables[parent], key)
-        .groupBy(F.col(column).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(f"{child}.{column}").alias("source"), "missing_id", "rows")
+        _dangling(tables[child].groupBy(column).agg(F.count(F.lit(1)).alias("rows")),
+                  column, tables[parent], key)
+        .select(F.lit(f"{child}.{column}").alias("source"), F.col(column).alias("missing_id"), "rows")
         for child, column, parent, key in REFERENCES
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -124,41 +127,17 @@ def invalid_sunset_rows(ar_file_info: DataFrame) -> DataFrame:
                               & (F.col("release_sunset_version") <= F.col("release_version")))
 
 
-#: Most distinct releases the late-row check holds as one lookup array; beyond it the check
-#: switches to a time-ordered scan.
-MAX_RELEASES = 100_000
-
-
-def late_release_rows(ar_file_info: DataFrame, max_releases: int = MAX_RELEASES) -> DataFrame:
+def late_release_rows(ar_file_info: DataFrame) -> DataFrame:
     """Release rows loaded at or after the start of a newer release's loading.
 
     A release starts at its earliest ``loaded_at``.  The latest release that had started by a
     row's load time decides: the row is late when that release is newer than the row's own,
-    and it is reported as ``newest_started``.  With up to ``max_releases`` distinct releases
-    the release starts travel as one scalar-subquery array, so the rows need no join; with
-    more, the same answer comes from a time-ordered scan.
-    """
-    starts = (ar_file_info.where(F.col("release_version").isNotNull())
-              .groupBy("release_version").agg(F.min("loaded_at").alias("start")))
-    if starts.limit(max_releases + 1).count() > max_releases:
-        return late_release_rows_by_scan(ar_file_info)
-    table = starts.agg(F.collect_list(F.struct("start", "release_version")).alias("s"))
-    started = F.array_max(F.transform(
-        F.filter("_starts", lambda s: s["start"] <= F.col("loaded_at")),
-        lambda s: s["release_version"]))
-    rows = (ar_file_info.where(F.col("release_version").isNotNull())
-            .select("file_id", "release_version", "loaded_at", table.scalar().alias("_starts"))
-            .select("file_id", "release_version", "loaded_at", started.alias("newest_started")))
-    return rows.where(F.col("newest_started") > F.col("release_version"))
-
-
-def late_release_rows_by_scan(ar_file_info: DataFrame) -> DataFrame:
-    """``late_release_rows`` for any number of releases, as one pass in load-time order.
-
-    Release start events and rows are range sorted by time (a start sorts before a row loaded
-    at the same instant) and pinned in the shared checkpoint folder.  The latest release
-    started by a row's time is the running maximum inside its partition combined with the
-    maximum of all earlier partitions (one row per partition).
+    and it is reported as ``newest_started``.
+
+    Release starts and rows are range sorted by time (a start sorts before a row loaded at the
+    same instant) and pinned in the shared checkpoint folder.  The latest release started by a
+    row's time is the running maximum inside its partition combined with the maximum of all
+    earlier partitions (one row per partition).
     """
     rows = ar_file_info.where(F.col("release_version").isNotNull())
     starts = rows.groupBy("release_version").agg(F.min("loaded_at").alias("start"))
@@ -170,7 +149,7 @@ def late_release_rows_by_scan(ar_file_info: DataFrame) -> DataFrame:
     items = rows.select(F.col("loaded_at").alias("_t"), F.lit(1).alias("_kind"),
                         F.lit(None).cast(release).alias("_w"), "file_id", "release_version",
                         "loaded_at")
-    ordered = materialize(events.unionByName(items).sort("_t", "_kind")
+    ordered = materialize(events.unionByName(items).sort("_t", "_kind", "file_id")
                           .withColumn("_part", F.spark_partition_id()), "late_rows")
     earlier = (ordered.groupBy("_part").agg(F.max("_w").alias("_pmax"))
                .select("_part", F.max("_pmax").over(

@@ -78,10 +78,15 @@ def participant_summary(t: Staging) -> DataFrame:
 
 
 def doi_file_counts(t: Staging) -> DataFrame:
-    """Per DOI row: linked stored files, their public ids, and the ids of active linked files."""
+    """Per DOI row: linked stored files, their public ids, and those of them that are active.
+
+    A public id is active if any stored file that holds it is, linked or not.
+    """
+    active = (t.file.join(_active_file_ids(t), "file_id", "left_semi").select("dl_file_id")
+              .distinct().withColumn("_active", F.lit(True)))
     links = (t.doi_files.select("doi_id", "file_id").distinct()
              .join(t.file.select("file_id", "dl_file_id"), "file_id")
-             .join(_active_file_ids(t).withColumn("_active", F.lit(True)), "file_id", "left"))
+             .join(active, "dl_file_id", "left"))
     per = links.groupBy("doi_id").agg(
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("dl_file_id").alias("public_ids"),

@@ -9,13 +9,16 @@ so ids holding quotes or newlines stay valid and text stays UTF-8.
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docfold.session import materialize
+
 INDEX = "file_cases"
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -60,7 +63,7 @@ def write_bulk_ndjson(changes: DataFrame, path: str, index: str = INDEX) -> Data
 
     Returns the written lines as ``(id, seq, line_no, line)``.
     """
-    lines = bulk_lines(changes, index)
+    lines = materialize(bulk_lines(changes, index), "bulk-lines")
     _in_file_order(lines).select("line").write.mode("overwrite").text(path)
     return lines
 
@@ -84,7 +87,8 @@ def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
     ``send(body)`` receives the concatenated action lines of one batch and returns one status
     per action (or ``None`` for all 'ok'); it raises on transport failure, which fails the task
     and lets Spark retry it.  A retried task resends the same batches, which is safe because
-    every action is keyed by id.  Nothing is sent for an empty change set.  The result has one
+    every action is keyed by id.  Delivery happens in this call, and the receipts are stored.
+    Nothing is sent for an empty change set.  The result has one
     receipt per action: ``(id, seq, op, batch, status)``.
     """
     requests = (bulk_requests(changes, index).repartition("id")
@@ -121,38 +125,28 @@ def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
         if count:
             yield flush(pd.concat(pending, ignore_index=True), number)
 
-    return requests.mapInPandas(
-        deliver, "id string, seq int, op string, batch string, status string")
-
-
-def _local_folder(folder: str) -> str:
-    """A folder Python file I/O can write: a plain path or a ``file:`` URI, made absolute."""
-    if folder.startswith("file://"):
-        folder = folder[len("file://"):]
-    elif folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    elif "://" in folder:
-        raise ValueError(f"FolderTransport writes with local file I/O; cannot write to {folder}")
-    if not os.path.isabs(folder):
-        raise ValueError(f"FolderTransport needs an absolute folder, got {folder}")
-    return folder
+    return materialize(requests.mapInPandas(
+        deliver, "id string, seq int, op string, batch string, status string"), "bulk-receipts")
 
 
 class FolderTransport:
     """A ``send`` that drops each request body into a folder, named by its content hash.
 
     Useful where the index is loaded from files.  A resent batch overwrites its own file, so
-    retries do not duplicate work.  ``folder`` must be reachable from every executor.
+    retries do not duplicate work.  ``folder`` is an absolute path or the URI of any storage
+    that ``pyarrow`` reaches; on a cluster it must be shared by all executors.
     """
 
     def __init__(self, folder: str):
-        self.folder = _local_folder(folder)
+        self.folder = re.sub("^file:/+", "/", folder)
+        FileSystem.from_uri(self.folder)  # an unusable folder fails here, not in a task
 
     def __call__(self, body: str) -> list[str]:
-        os.makedirs(self.folder, exist_ok=True)
+        storage, root = FileSystem.from_uri(self.folder)
+        storage.create_dir(root, recursive=True)
         data = body.encode("utf-8")
         name = hashlib.sha256(data).hexdigest() + ".ndjson"
-        with open(os.path.join(self.folder, name), "wb") as handle:
+        with storage.open_output_stream(f"{root}/{name}") as handle:
             handle.write(data)
         actions = sum(1 for line in body.split("\n")
                       if line.startswith(('{"update"', '{"delete"')))

@@ -34,26 +34,27 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-#: Paths whose stored schema has been checked in this application, so repeated jobs over the
-#: same catalogue skip the footer read.
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
 def read_table(spark: SparkSession, path: str, declared: T.StructType,
-               name: str | None = None, recheck: bool = False) -> DataFrame:
+               name: str | None = None) -> DataFrame:
     """Read one Parquet table with its declared schema, failing on a mismatch.
 
-    The stored schema comes from the Parquet footers (no data is scanned) and is checked once
-    per application and path unless ``recheck``; the scan itself always uses the declared
-    schema, and a stored type that cannot be read as declared still fails at execution.
+    The stored schema comes from the Parquet footers (no data is scanned) and is checked on
+    every read, as the table may have been rewritten.
     """
-    key = (spark.sparkContext.applicationId, path, declared.json())
-    if recheck or key not in _CHECKED:
-        check_schema(name or path, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(key)
+    check_schema(name or path, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 
+def by_file(df: DataFrame) -> DataFrame:
+    """``df`` hash partitioned by ``file_id``.
+
+    A table stored as a few large row groups scans into few tasks; this spreads the work, and
+    the joins and aggregations on ``file_id`` that follow reuse the partitioning.  Apply it
+    after filters, projections and dimension joins, where the next steps are keyed by file.
+    """
+    return df.repartition("file_id")
+
+
 def decode_binary_columns(df: DataFrame) -> DataFrame:
     """Decode every binary column as UTF-8 text and leave the other columns as they are.
 
@@ -83,38 +84,18 @@ class Staging:
     ar_file_info: DataFrame
     metadata_type: DataFrame
     participant_raw: DataFrame | None = None
-    narrow_scans: frozenset = frozenset()
 
     @classmethod
-    def from_frames(cls, frames: dict[str, DataFrame],
-                    narrow_scans: frozenset = frozenset()) -> "Staging":
+    def from_frames(cls, frames: dict[str, DataFrame]) -> "Staging":
         raw = frames["participant"]
         decoded = decode_binary_columns(raw)
         return cls(
             file=frames["data_file"], file_participant=frames["file_participant"],
             participant=decoded, doi_files=frames["doi_files"], doi=frames["doi"],
             ar_file_info=frames["ar_file_info"], metadata_type=frames["metadata_type"],
-            participant_raw=raw, narrow_scans=narrow_scans,
+            participant_raw=raw,
         )
 
-    def by_file(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` (derived from ``table``) hash partitioned by ``file_id`` if that table's scan
-        is narrower than the cluster.
-
-        A table stored as a few large row groups scans into fewer splits than there are
-        cores; partitioning it by ``file_id`` into the shuffle partition count spreads the
-        work, and the later joins and aggregations on ``file_id`` reuse that partitioning
-        instead of adding an exchange.  A table that scans into enough splits is left alone.
-        Apply it after filters, projections and dimension joins (a sort-merge join on another
-        key would need its own exchange anyway), where the next steps are keyed by file.
-        """
-        if table not in self.narrow_scans:
-            return df
-        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        if setting.isdigit():
-            return df.repartition(int(setting), "file_id")
-        return df.repartition("file_id")
-
     def tables(self) -> dict[str, DataFrame]:
         """Table name -> DataFrame as stored (participant with its raw bytes)."""
         return {
@@ -129,28 +110,11 @@ class Staging:
         return replace(self, **frames)
 
 
-#: Tables keyed by file: the catalogue joins and folds them on ``file_id``.
-FILE_KEYED = ("data_file", "file_participant", "doi_files", "ar_file_info")
-_SPLITS: dict[tuple[str, str], int] = {}
-
-
-def scan_splits(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Number of input splits a table scans into (planned once per application and path)."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _SPLITS:
-        _SPLITS[key] = df.rdd.getNumPartitions()
-    return _SPLITS[key]
-
-
 def read_staging(spark: SparkSession, root: str) -> Staging:
     """Read ``<root>/<table>.parquet`` for the seven staging tables."""
-    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in schemas.STAGING_TABLES}
-    frames = {name: read_table(spark, paths[name], schema, name)
-              for name, schema in schemas.STAGING_TABLES.items()}
-    cores = spark.sparkContext.defaultParallelism
-    narrow = frozenset(name for name in FILE_KEYED
-                       if scan_splits(spark, paths[name], frames[name]) < cores)
-    return Staging.from_frames(frames, narrow)
+    return Staging.from_frames({
+        name: read_table(spark, f"{root.rstrip('/')}/{name}.parquet", schema, name)
+        for name, schema in schemas.STAGING_TABLES.items()})
 
 
 def read_staging_jdbc(spark: SparkSession, url: str, properties: dict[str, str],

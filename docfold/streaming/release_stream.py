@@ -25,7 +25,7 @@ from docfold.operators.joins import exclude_shared_ids
 
 RELEASE_COUNTS = "release_version decimal(10,2), file_count bigint"
 DAILY = "day date, file_id bigint, rows bigint"
-RETIRED = "dl_file_id string, release_sunset_version decimal(10,2), copies bigint"
+RETIRED = "file_id bigint, release_sunset_version decimal(10,2), copies bigint"
 MAXIMA = "latest decimal(10,2)"
 
 
@@ -66,7 +66,7 @@ def stream_release_file_counts(rows: DataFrame, file: DataFrame, result: str,
     release (NULL its own group) are a streaming aggregate in complete mode.
     """
     spark = rows.sparkSession
-    spark.createDataFrame([], RELEASE_COUNTS).write.mode("overwrite").parquet(result)
+    spark.createDataFrame([], RELEASE_COUNTS).write.mode("ignore").parquet(result)
     counts = (rows.select("file_id", "release_version")
               .join(file.select("file_id"), "file_id")
               .groupBy("release_version").agg(F.count(F.lit(1)).alias("file_count")))
@@ -113,8 +113,7 @@ def stream_sunset_deletes(rows: DataFrame, file: DataFrame, landing: str,
 
     def land(batch: DataFrame, batch_id: int) -> None:
         (batch.where(F.col("release_sunset_version").isNotNull())
-         .select("file_id", "release_sunset_version").join(ids, "file_id")
-         .groupBy("dl_file_id", "release_sunset_version")
+         .groupBy("file_id", "release_sunset_version")
          .agg(F.count(F.lit(1)).alias("copies"))
          .write.mode("overwrite").parquet(f"{retired_landing}/batch_id={batch_id}"))
         (batch.agg(F.max("release_version").alias("latest"))
@@ -126,6 +125,6 @@ def stream_sunset_deletes(rows: DataFrame, file: DataFrame, landing: str,
         raise NoLatestRelease("cannot compute deletes: no streamed row has a release number")
     target = whole_release(F.lit(latest).cast(schemas.RELEASE))
     retired = spark.read.schema(RETIRED).parquet(retired_landing)
-    return (retired.where(F.col("release_sunset_version") == target)
+    return (retired.where(F.col("release_sunset_version") == target).join(ids, "file_id")
             .select(F.explode(F.array_repeat("dl_file_id", F.col("copies").cast("int")))
                     .alias("dl_file_id")))

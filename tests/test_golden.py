@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from docfold.operators.aggregates import (latest_release, release_file_count,
                                           release_file_counts, shared_file_ids)
@@ -11,6 +12,8 @@ from docfold.plans.catalog import flat_catalog
 from docfold.plans.changes import index_changes, sunset_deletes
 from docfold.plans.documents import file_case_documents, search_documents
 from docfold.plans.index_table import apply_changes, empty_index
+from docfold.plans.quality import dangling_references
+from docfold.plans.reports import doi_file_counts
 from tests.golden import P, golden
 
 
@@ -125,3 +128,17 @@ def test_audit_dump_pads_counts(t):
 def test_full_changes_on_empty_index(spark, t):
     index = apply_changes(empty_index(spark), index_changes(t))
     assert ids(index, "doc_id") == ["A", "B", "C", "D", "J"]
+
+
+def test_doi_counts_by_hand(spark):
+    t = golden(spark)
+    # File 12 is retired, but file 2 holds its public id too and is active; file 7 is retired.
+    more = t.file.limit(1).select(F.lit(12).cast("bigint").alias("file_id"), F.lit("B").alias("dl_file_id"),
+                                  "file_name", "file_size", "package_id")
+    links = spark.createDataFrame([(1, 1), (12, 2), (7, 2)], "file_id bigint, doi_id bigint")
+    t = t.with_tables(file=t.file.unionByName(more), doi_files=links)
+    assert sorted(map(tuple, doi_file_counts(t).collect())) == [(1, "10.0/x", 1, 1, 1), (2, "10.0/y", 2, 2, 1)]
+
+
+def test_dangling_references_by_hand(spark):
+    assert [tuple(r) for r in dangling_references(golden(spark)).collect()] == [("doi_files.doi_id", 99, 1)]

@@ -122,12 +122,18 @@ def test_review_sample_is_reproducible_and_sized(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_late_rows_scan_matches_reference_sql(spark, request, folder):
-    from docfold.plans.quality import late_release_rows, late_release_rows_by_scan
+    from docfold.plans.quality import late_release_rows
     from docfold.plans.reference_sql import reference_sql
     from docfold.sources.staging import read_staging
     from tests.support import assert_same_bag
     path = request.getfixturevalue(folder)
     ar = read_staging(spark, path).ar_file_info
-    assert_same_bag(late_release_rows_by_scan(ar), duck(path), reference_sql("late_release_rows"))
-    assert_same_bag(late_release_rows(ar, max_releases=3), duck(path),
-                    reference_sql("late_release_rows"))
+    assert_same_bag(late_release_rows(ar), duck(path), reference_sql("late_release_rows"))
+
+
+def test_components_take_any_bigint(spark):
+    low, high = -(2**63), 2**63 - 1
+    links = spark.createDataFrame([(low, high), (high, high), (5, low), (7, low), (7, 7)],
+                                  "file_id bigint, participant_id bigint")
+    got = {tuple(r) for r in file_participant_components(links).collect()}
+    assert got == {(low, low), (high, low), (5, 5), (7, 5)}

@@ -45,3 +45,14 @@ def test_columns_are_pruned(spark, sf0001):
 def test_delete_target_is_a_literal_filter(spark, sf0001):
     text = plan(jobs.sunset_deletes(spark, sf0001))
     assert "EqualTo(release_sunset_version," in text
+
+
+def test_search_documents_scan_every_table_once(spark, sf0001):
+    text = plan(jobs.search_documents(spark, sf0001)).split("Subqueries")[0]
+    for table in ["data_file", "file_participant", "participant", "doi_files", "doi", "metadata_type"]:
+        assert text.count(f"/{table}.parquet]") == 1, table
+
+
+def test_scoped_links_are_narrowed_before_they_are_joined(spark, sf0001):
+    text = plan(jobs.changes_for_release(spark, sf0001, "8.00"))
+    assert text.count("LeftSemi") >= 4

@@ -77,11 +77,21 @@ def test_submit_bulk_batches_and_receipts(spark, t, scratch):
     assert sum(b.count('{"update"') + b.count('{"delete"') for b in bodies) == 9
 
 
-def test_folder_transport_takes_file_uris_only(scratch):
+def test_delivery_happens_once(spark, t, scratch):
+    def send(body):
+        with open(scratch + "/log", "a") as log:
+            log.write("request\n")
+    receipts = submit_bulk(index_changes(t), send)
+    with open(scratch + "/log") as log:
+        requests = log.read()
+    assert receipts.count() == receipts.count() == 9
+    with open(scratch + "/log") as log:
+        assert log.read() == requests
+
+
+def test_folder_transport_takes_paths_and_uris(scratch):
     assert FolderTransport("file:" + scratch).folder == scratch
     assert FolderTransport("file://" + scratch).folder == scratch
-    with pytest.raises(ValueError):
-        FolderTransport("hdfs://cluster/outbox")
     with pytest.raises(ValueError):
         FolderTransport("relative/outbox")
 
@@ -103,9 +113,12 @@ def test_search_json_is_sparse_and_valid(spark, t, scratch):
     out = os.path.join(scratch, "search")
     rows = export_search_json(search_documents(t), out).collect()
     assert len(rows) == 6
-    for line in read_lines(out):
-        doc = json.loads(line)
-        assert all(v not in (None, "", []) for v in doc.values())
+    written = []
+    for path in glob.glob(os.path.join(out, "**", "part-*"), recursive=True):
+        with open(path, encoding="utf-8") as handle:
+            written += json.load(handle)
+    assert len(written) == 6
+    assert all(v not in (None, "", []) for doc in written for v in doc.values())
     c = json.loads(next(r.json for r in rows if r.file_id == "C"))
     assert c["file_size"] == 0 and "platform" not in c and c["platform_sort"] == "aaaaa"
 

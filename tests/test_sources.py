@@ -29,14 +29,23 @@ def test_missing_column_is_rejected(spark, scratch):
     path = os.path.join(scratch, "doi.parquet")
     spark.createDataFrame([(1,)], "doi_id bigint").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="missing column doi"):
-        read_table(spark, path, schemas.DOI, "doi", recheck=True)
+        read_table(spark, path, schemas.DOI, "doi")
+
+
+def test_a_rewritten_table_is_checked_again(spark, scratch):
+    path = os.path.join(scratch, "doi_again.parquet")
+    spark.createDataFrame([(1, "x")], "doi_id bigint, doi string").write.parquet(path)
+    assert read_table(spark, path, schemas.DOI, "doi").count() == 1
+    spark.createDataFrame([(1,)], "doi_id bigint").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column doi"):
+        read_table(spark, path, schemas.DOI, "doi")
 
 
 def test_wrong_type_is_rejected(spark, scratch):
     path = os.path.join(scratch, "doi_typed.parquet")
     spark.createDataFrame([(1, 5)], "doi_id bigint, doi int").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="doi is int"):
-        read_table(spark, path, schemas.DOI, "doi", recheck=True)
+        read_table(spark, path, schemas.DOI, "doi")
 
 
 @pytest.mark.parametrize("value, expected", [("3.5", "3.50"), (1.1, "1.10"), ("2", "2.00")])

@@ -63,3 +63,23 @@ def test_stream_reads_a_table_folder_named_like_a_file(spark, sf0001, scratch):
     counts = release_stream.stream_release_file_counts(
         stream, file, f"{scratch}/result", f"{scratch}/checkpoint")
     assert_same_bag(counts, duck(sf0001), reference_sql("release_file_counts"))
+
+
+def test_release_counts_survive_a_restart(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/ar_file_info.parquet")
+    file = spark.read.parquet(f"{sf0001}/data_file.parquet")
+    incoming = os.path.join(scratch, "incoming")
+
+    def run():
+        stream = release_stream.release_row_stream(spark, incoming)
+        return release_stream.stream_release_file_counts(
+            stream, file, f"{scratch}/result", f"{scratch}/checkpoint").collect()
+
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(incoming)
+    counts = run()
+    assert counts and sorted(run(), key=str) == sorted(counts, key=str)
+    second.write.mode("append").parquet(incoming)
+    run()
+    assert_same_bag(spark.read.parquet(f"{scratch}/result"), duck(sf0001),
+                    reference_sql("release_file_counts"))
