@@ -139,8 +139,8 @@ def index_entries(rows: np.ndarray, found: np.ndarray, size: np.ndarray, common:
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``size``, ``node`` (set hash) and ``parity`` per row; each task adds a row of common
-    counters."""
+    """``id``, ``row``, ``size``, ``node`` (set hash) and ``parity`` of every row; each task adds a row
+    of common counters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, counters, total = 0, np.zeros(1 << COUNTER_BITS, np.int64), 0
         kind = None
@@ -152,21 +152,22 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
                 size, node = set_hashes(rows, found, block.rows)
                 seen, total = seen + block.rows, total + len(found)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[block.first:block.first + block.rows], pa.array(size, pa.int64()),
+                    *[c[block.first:block.first + block.rows] for c in (batch.column(0), batch.column(2))],
+                    pa.array(size, pa.int64()),
                     pa.array(node), parities(rows, found, block.rows),
                     pa.nulls(block.rows, pa.list_(pa.int32()))], _SUMMARY)
         if kind is not None:
             usual = 4 + 4 * total / len(counters) + seen / 1000
             slots = np.nonzero(counters > usual)[0].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(1, kind), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
+                pa.nulls(1, kind), pa.array([0], pa.int64()), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
                 pa.nulls(1, pa.list_(pa.int64())), pa.array([slots], pa.list_(pa.int32()))], _SUMMARY)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, size long, node long, parity array<long>, common array<int>")
+    return docs.mapInArrow(run, f"id {kind}, row long, size long, node long, parity array<long>, common array<int>")
 
 
-_SUMMARY = ["id", "size", "node", "parity", "common"]
+_SUMMARY = ["id", "row", "size", "node", "parity", "common"]
 
 
 def _buckets(docs: DataFrame, words: int, common: np.ndarray, plan: dict) -> DataFrame:
@@ -236,7 +237,7 @@ def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     none and is linked with nothing.  Equal texts are linked, repeated rows included; a row with
     a null id belongs to the group of its text but never names a group.
     """
-    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("row"))
     summary = materialize(_summaries(docs, words), "shingle-sets")
     rows = summary.where("size >= 0").drop("common")
     common = np.zeros(1 << COUNTER_BITS, bool)  # the driver gets at most one number per counter
@@ -253,9 +254,10 @@ def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                        F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high"))
                .where("low != high and (last is null or last != node)"))
     members = materialize(members.select("signature", "node"), "shingle-buckets")
-    chosen = (rows.where("id is not null").join(members.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("id").alias("id")))
-    texts = materialize(docs.join(chosen, "id").select("node", "text"), "shingle-texts")
+    # One text stands for each set.  Ids can repeat with other texts, so rows are told apart by both.
+    chosen = (rows.join(members.select("node").distinct(), "node", "left_semi")
+              .groupBy("node").agg(F.min("row").alias("row")))
+    texts = materialize(docs.join(chosen, "row").select("node", "text").dropDuplicates(["node"]), "shingle-texts")
 
     sets = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
     labels, links, pivots = None, None, 3

@@ -64,6 +64,18 @@ def test_similar_groups_with_null_and_repeated_ids(spark):
     assert jaccard.similar_groups(frame(spark, [(1, "x")]).limit(0)).count() == 0
 
 
+def test_texts_with_the_same_id_are_told_apart(spark):
+    rows, want = [], Counter()
+    for i in range(0, 100, 5):
+        words = prose(i, 200, 5000).split(" ")
+        near = words[:165] + prose(i + 1, 35, 5000).split(" ")  # too far from the first text
+        far = words[:150] + prose(i + 2, 15, 5000).split(" ") + near[165:]  # close to the second one only
+        rows += [(i + 1, " ".join(words)), (i + 1, " ".join(far)), (i, " ".join(near))]
+        want += Counter({(i + 1, i + 1): 1, (i + 1, i): 1, (i, i): 1})
+    got = jaccard.similar_groups(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == want
+
+
 def without_repeats(rows, length=100):
     seen, out = set(), {}
     for i, text in sorted(rows):
