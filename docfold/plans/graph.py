@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from docfold.operators.components import connected_components
 from docfold.operators.ranking import top_n
 
-#: Whole numbers wide enough for file ids and, above them, participant ids.
-_VERTEX = "decimal(20,0)"
-
 
 def file_participant_components(file_participant: DataFrame) -> DataFrame:
     """Per linked file, the smallest file id of its component through shared participants.
 
-    Every link row is an edge, whether or not its ids exist in the other tables.
+    Every link row counts, whether or not its ids exist in the other tables.  Each participant is
+    stood in for by its smallest file, so the graph holds file ids only; a link without a
+    participant joins its file to nothing.
     """
-    number = lambda value: F.lit(str(value)).cast(_VERTEX)
-    edges = file_participant.select(
-        F.col("file_id").cast(_VERTEX).alias("a"),
-        (F.col("participant_id").cast(_VERTEX) + number(2 ** 64)).cast(_VERTEX).alias("b"))
-    # Every component has a file, and files come first, so its root is its smallest file.
-    return (connected_components(edges).where(F.col("vertex") < number(2 ** 63))
-            .select(F.col("vertex").cast("bigint").alias("file_id"),
-                    F.col("root").cast("bigint").alias("component")))
+    links = file_participant.select("file_id", "participant_id")
+    first = links.groupBy("participant_id").agg(F.min("file_id").alias("first"))
+    edges = links.join(first, "participant_id", "left").select(
+        F.col("file_id").alias("a"), F.coalesce("first", "file_id").alias("b"))
+    return connected_components(edges).toDF("file_id", "component")
 
 
 def participant_cooccurrence_top_pairs(file_participant: DataFrame, n: int = 100,
