@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from docfold import schemas
 from docfold.operators import aggregates
 from docfold.operators.filters import filter_active
-from docfold.plans import audit, catalog, changes, documents, graph, index_table, quality, reports
+from docfold.plans import (audit, catalog, changes, documents, graph, index_build, index_table,
+                           participants, quality, reports, versions)
 from docfold.session import scratch_path
 from docfold.sinks import bulk, export
 from docfold.sources.ingest import ingest_staging as land_staging
@@ -67,6 +68,16 @@ def search_documents_for_release(spark: SparkSession, catalog_dir: str,
     return documents.search_documents(staging(spark, catalog_dir), release=release)
 
 
+def document_versions(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every version of every search document, to read the catalogue as of any past release."""
+    return versions.document_versions(staging(spark, catalog_dir))
+
+
+def participant_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """One search document per participant code."""
+    return participants.participant_documents(staging(spark, catalog_dir))
+
+
 # Releases ----------------------------------------------------------------------------------
 
 def latest_release(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -222,6 +233,20 @@ def index_drift_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
                                           stored_index(spark, catalog_dir))
 
 
+def index_repair_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The smallest change set that brings the stored index in line, laid out flat."""
+    repair = index_table.index_repair_changes(file_case_documents(spark, catalog_dir),
+                                              stored_index(spark, catalog_dir))
+    return repair.select("id", "seq", "op", *documents.flat_document("doc"))
+
+
+def checked_index_build(spark: SparkSession, catalog_dir: str, dest: str | None = None) -> DataFrame:
+    """Build a new index from the staging rows that pass the checks; its documents, laid out flat."""
+    built = index_build.checked_index_build(staging(spark, catalog_dir),
+                                            dest or scratch_path(spark, "checked_index"))
+    return built.select(*documents.flat_document())
+
+
 def index_lookup(spark: SparkSession, catalog_dir: str, doc_id: object) -> DataFrame:
     """The stored document with that key."""
     return index_table.index_lookup(stored_index(spark, catalog_dir), doc_id)

@@ -38,16 +38,18 @@ _SCALARS = ["access", "platform", "experimental_strategy", "data_category", "wor
             "file_id", "file_name", "data_format", "file_size", "data_type", "package_id"]
 _PARTICIPANT_FIELDS = ["redcap_id", "sample_type", "tissue_type", "age_binned", "sex",
                        "protocol", "tissue_source"]
+_SET_FIELDS = ["experimental_strategy", "workflow_type", "dois", *_PARTICIPANT_FIELDS]
 
 
-def _release_part(t: Staging, release: object, with_sets: bool) -> DataFrame:
+def fold_release_rows(rows: DataFrame, *keys: str, with_sets: bool) -> DataFrame:
+    """Per ``keys``, the number of release rows, the first one and the sets of their values."""
     aggs = [F.count(F.lit(1)).alias("release_rows"),
             F.min(F.struct("metadata_type_id", "release_version", *_METADATA_FIELDS))
             .alias("first_release")]
     if with_sets:
         aggs += [F.collect_set("experimental_strategy").alias("experimental_strategy"),
                  F.collect_set("workflow_type").alias("workflow_type")]
-    return scoped_release_rows(t, release).groupBy("file_id").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def _participant_part(t: Staging, with_lists: bool, with_sets: bool) -> DataFrame:
@@ -73,8 +75,13 @@ def _per_file(t: Staging, file_id: object, release: object, nested: bool) -> Dat
         release = None
     t = scope(t, file_id, release)
     files = scoped_files(t, file_id).where(F.col("dl_file_id").isNotNull())
+    releases = fold_release_rows(scoped_release_rows(t, release), "file_id", with_sets=not nested)
+    return join_links(files.join(releases, "file_id"), t, nested)
+
+
+def join_links(files: DataFrame, t: Staging, nested: bool) -> DataFrame:
+    """Files with their participant part (files without one drop out) and their DOI part."""
     per_file = (files
-                .join(_release_part(t, release, with_sets=not nested), "file_id")
                 .join(_participant_part(t, with_lists=nested, with_sets=not nested), "file_id")
                 .join(_doi_part(t, keep_null=nested), "file_id", "left"))
     # A file without DOI links still yields one row per participant and release row, with a
@@ -175,9 +182,16 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
     latest release of the whole catalogue (compared null-safely); then every '' and every empty
     set becomes NULL, which the JSON export omits.
     """
-    per_file = _per_file(t, file_id, release, nested=False)
-    set_fields = ["experimental_strategy", "workflow_type", "dois", *_PARTICIPANT_FIELDS]
-    # Per public id, one entry per file (first row, row count) and one per set element travel
+    grouped = fold_search_entries(_per_file(t, file_id, release, nested=False), "dl_file_id")
+    label = label_latest_release(F.col("first.first_release.release_version"),
+                                 latest_release_column(t.ar_file_info), RECENTLY_RELEASED)
+    fields = {**search_fields(), "release_version": label}
+    return grouped.select(*[fields[c].alias(c) for c in schemas.SEARCH_COLUMNS])
+
+
+def fold_search_entries(per_file: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the first row, the number of flat rows and the value sets of its files."""
+    # Per key, one entry per file (first row, row count) and one per set element travel
     # together, so every set is a collect_set over elements: partial aggregation removes repeats
     # before the shuffle, and a public id held by very many files gathers only its distinct
     # values, never one list per file.
@@ -187,23 +201,25 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
         _flat_row_count(per_file).alias("rows"), F.lit(None).cast("int").alias("k"),
         F.lit(None).cast("string").alias("v")).alias("entry"))
     first_type = per_file.schema["entry"].dataType["first"].dataType
-    tagged = F.filter(F.concat(*[_tag_elements(F.col(c), i) for i, c in enumerate(set_fields)]),
+    tagged = F.filter(F.concat(*[_tag_elements(F.col(c), i) for i, c in enumerate(_SET_FIELDS)]),
                       lambda x: x["v"].isNotNull() & (x["v"] != ""))
     elements = F.transform(tagged, lambda x: F.struct(
         F.lit(None).cast(first_type).alias("first"), F.lit(None).cast("bigint").alias("rows"),
         x["k"].alias("k"), x["v"].alias("v")))
-    entries = per_file.select("dl_file_id", F.inline(F.concat(F.array("entry"), elements)))
-    grouped = entries.groupBy("dl_file_id").agg(
+    entries = per_file.select(*keys, F.inline(F.concat(F.array("entry"), elements)))
+    return entries.groupBy(*keys).agg(
         F.min("first").alias("first"),
         F.sum("rows").alias("rows"),
         *[F.collect_set(F.when(F.col("k") == i, F.col("v"))).alias(c)
-          for i, c in enumerate(set_fields)],
+          for i, c in enumerate(_SET_FIELDS)],
     )
+
+
+def search_fields() -> dict[str, Column]:
+    """The fields of a search document, but for its release label, over folded entries."""
     first = F.col("first")
     m = first["first_release"]
-    label = label_latest_release(m["release_version"], latest_release_column(t.ar_file_info),
-                                 RECENTLY_RELEASED)
-    fields = {
+    return {
         "access": blank_to_null(m["access"]),
         "platform": blank_to_null(m["platform"]),
         "experimental_strategy": clean_set(F.col("experimental_strategy")),
@@ -216,13 +232,11 @@ def search_documents(t: Staging, file_id: object = None, release: object = None)
         "data_type": blank_to_null(m["data_type"]),
         "package_id": blank_to_null(first["package_id"]),
         **{c: clean_set(F.col(c)) for c in schemas.SEARCH_SET_FIELDS},
-        "release_version": label,
         "participant_id_sort": blank_to_null(
             participant_sort_key(first["first_participant"]["redcap_id"], F.col("rows"))),
         "file_name_sort": blank_to_null(file_name_sort_key(first["file_name"])),
         "platform_sort": platform_sort_key(m["platform"]),
     }
-    return grouped.select(*[fields[c].alias(c) for c in schemas.SEARCH_COLUMNS])
 
 
 def _tag_elements(values: Column, k: int) -> Column:
