@@ -1,13 +1,15 @@
-"""Shards of equal row counts that keep linked documents together.
+"""Shards of equal row counts that keep equal texts together.
 
-Balanced label propagation: documents start in shards dealt by hash; in every round each one
-asks to move to the shard that holds most of its neighbours, and as many moves are granted as
-the target has room for.  At the end all documents are numbered by shard and group and cut
-into equal parts, which moves only the surplus of each shard to its neighbour.
+Only the sizes of the groups of equal texts matter for where they fit, and few sizes are distinct:
+``n`` rows have groups of less than ``sqrt(2 * n)`` sizes.  So the driver packs the table of
+sizes, largest first, and each shard gets a number of groups of every size.  Texts that occur
+once come last and fill the shards up.  All rows are then numbered by group size and group, which
+makes the share of a shard in a size one run of positions.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,65 +17,41 @@ from docfold.operators.numbering import with_position
 from docfold.session import materialize
 
 
-def _share(*columns) -> F.Column:
-    """A number from 0 to 1 drawn from a hash of the columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
+def _pack(groups: dict[int, int], room: list[int], spread: bool) -> tuple[int, list[tuple[int, int, int]]]:
+    """Number of groups without a shard of their own, and ``(group size, rows, shard)`` of all runs.
 
-
-def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6,
-                     slack: float = 0.05) -> DataFrame:
-    """``(node, shard)`` after ``rounds`` of moves towards neighbours under capacity quotas.
-
-    In each round half of the nodes, drawn by hash, may move, so that neighbours don't just swap
-    places.  ``nodes`` has unique ``node`` ids, ``links`` undirected ``(a, b)`` pairs of them.  Counting a
-    node's neighbours by shard needs at most one partial count per task and shard, so a hub with
-    any number of neighbours costs no more than other nodes.
-    """
-    pairs = links.where(F.col("a") != F.col("b"))
-    both = materialize(pairs.select(F.col("a").alias("node"), F.col("b").alias("other"))
-                       .unionByName(pairs.select(F.col("b").alias("node"), F.col("a").alias("other"))),
-                       "shard-links")
-    placed = materialize(nodes.select(
-        "node", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")), "shard-labels")
-    capacity = placed.count() / shards * (1 + slack)
-    for turn in range(rounds):
-        near = (both.join(placed.select(F.col("node").alias("other"), "shard"), "other")
-                .groupBy("node", "shard").agg(F.count(F.lit(1)).alias("n")))
-        best = near.groupBy("node").agg(
-            F.max(F.struct("n", F.xxhash64("shard").alias("tie"), "shard")).alias("best"))
-        here = near.select("node", "shard", F.col("n").alias("held"))
-        active = _share("node", F.lit(turn)) < 0.5
-        asked = (placed.join(here, ["node", "shard"], "left").join(best, "node", "left")
-                 .select("node", "shard", F.when(active & (F.col("best.n") > F.coalesce("held", F.lit(0))),
-                                                 F.col("best.shard")).alias("wish")))
-        asked = materialize(asked, "shard-wishes")
-        flows = {(r["shard"], r["wish"]): r["count"] for r in asked.groupBy("shard", "wish").count().collect()}
-        granted = _granted(flows, shards, capacity)
-        quota = F.element_at(F.array(*map(F.lit, granted)), F.col("shard") * shards + F.col("wish") + 1)
-        placed = materialize(asked.select("node", F.when(
-            _share(F.lit(turn), "node") < quota, F.col("wish")).otherwise(F.col("shard"))
-            .alias("shard")), "shard-labels")
-    return placed
-
-
-def _granted(flows: dict, shards: int, capacity: float) -> list[float]:
-    """Share of the wished moves between each two shards that both sides' sizes allow.
-
-    Moves that are matched by moves the other way are free; the rest share the target's room.
+    ``groups`` counts the groups by size.  They go to the emptiest shard if ``spread``, else to the
+    first with room for them.  Groups that fit nowhere are cut where a shard is full.
     """
-    held = [sum(n for (a, _), n in flows.items() if a == s) for s in range(shards)]
-    matched = {(a, b): min(n, flows.get((b, a), 0)) for (a, b), n in flows.items() if b is not None}
-    surplus = [sum(flows[a, b] - n for (a, b), n in matched.items() if b == s) for s in range(shards)]
-    open_part = [min(1.0, max(0.0, capacity - held[s]) / max(surplus[s], 1)) for s in range(shards)]
-    return [(matched[a, b] + (flows[a, b] - matched[a, b]) * open_part[b]) / flows[a, b]
-            if (a, b) in matched else 0.0 for a in range(shards) for b in range(shards)]
+    room, runs, homeless = list(room), [], 0
+    for size, left in sorted(groups.items(), reverse=True):
+        taken = [0] * len(room)
+        while left and max(room) >= size:
+            shard = room.index(max(room)) if spread else next(s for s, r in enumerate(room) if r >= size)
+            # Many groups are spread in portions that shrink, not one by one.
+            some = min(room[shard] // size, -(-left // (2 * len(room))) if spread else left)
+            taken[shard] += some
+            room[shard] -= some * size
+            left -= some
+        runs += [(size, some * size, shard) for shard, some in enumerate(taken) if some]
+        homeless += left
+        rest = left * size
+        while rest:
+            shard = room.index(max(room))
+            part = min(rest, room[shard])
+            runs.append((size, part, shard))
+            room[shard] -= part
+            rest -= part
+    return homeless, runs
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, *, id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """Place every row in one of ``shards`` shards; equal texts count as linked.
+    """Place every row in one of ``shards`` shards, rows with equal texts in the same one.
 
-    Row counts differ by one at most.  ``slot`` numbers the rows of a shard from 0 without gaps.
+    Row counts differ by one at most.  A group of equal texts is split only if it is larger than a
+    shard, or if larger groups leave no shard with room for it whether they are spread evenly or
+    packed tightly.  ``slot`` numbers the rows of a shard from 0 without gaps.
     ``size`` is the text's UTF-8 bytes plus 8, ``text_crc32`` its checksum.  A null text has size
     8 and the checksum of an empty one; null ids and repeated rows are placed like others.
     """
@@ -83,21 +61,27 @@ def shard_documents(docs: DataFrame, shards: int = 24, *, id: str = "doc_id",
         F.crc32(body.cast("binary")).alias("crc"), F.xxhash64(body).alias("hash"),
         F.monotonically_increasing_id().alias("node")), "shard-rows")
     same = ["hash", "crc", "size"]
-    groups = rows.groupBy(same).agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
-    grouped = materialize(
-        rows.select("node", *same).join(groups.where("n > 1"), same).select("node", "hub"), "shard-groups")
-    placed = propagate_labels(rows, grouped.select(F.col("hub").alias("a"), F.col("node").alias("b")),
-                              shards)
-    joined = (rows.join(placed, "node").join(grouped, "node", "left")
-              .withColumn("hub", F.coalesce("hub", "node")))
-    total = rows.count()
-    small, larger = divmod(total, shards)
-    at, edge = F.col("position") - 1, larger * (small + 1)
-    late = at >= edge
-    position = with_position(joined, [F.col("shard"), F.col("hub"), F.col("node")])
-    return position.select(
+    groups = materialize(rows.groupBy(same).agg(F.count(F.lit(1)).alias("n")), "shard-groups")
+    sizes = {r["n"]: r["groups"] for r in groups.groupBy("n").agg(F.count(F.lit(1)).alias("groups")).collect()}
+    small, larger = divmod(sum(n * count for n, count in sizes.items()), shards)
+    room = [small + (shard < larger) for shard in range(shards)]
+    _, runs = min((_pack(sizes, room, spread) for spread in (True, False)), key=lambda packed: packed[0])
+
+    places, start, filled = [], 1, [0] * shards
+    for n, count, shard in runs:
+        places.append((n, start, start + count, shard, filled[shard] - start))
+        start += count
+        filled[shard] += count
+    names = ["run_n", "start", "end", "shard", "shift"]
+    places = docs.sparkSession.createDataFrame(pa.table(
+        {name: pa.array([p[i] for p in places], pa.int64()) for i, name in enumerate(names)}))
+
+    grouped = (rows.join(groups.where("n > 1"), same, "left")
+               .withColumn("n", F.coalesce("n", F.lit(1).cast("long"))))
+    numbered = with_position(grouped, [F.col("n").desc(), *map(F.col, same), F.col("node")])
+    at = F.col("position")
+    return numbered.join(F.broadcast(places), (F.col("n") == F.col("run_n")) & (at >= F.col("start"))
+                         & (at < F.col("end"))).select(
         F.col("id").alias(id), "size", F.col("crc").alias("text_crc32"), F.lit("rows").alias("law"),
-        F.when(late, larger + F.floor((at - edge) / max(small, 1)))
-        .otherwise(F.floor(at / (small + 1))).cast("int").alias("shard"),
-        F.when(late, (at - edge) % max(small, 1)).otherwise(at % (small + 1)).cast("long").alias("slot"),
+        F.col("shard").cast("int").alias("shard"), (at + F.col("shift")).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

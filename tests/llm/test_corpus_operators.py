@@ -143,6 +143,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert shard_documents(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
 
+def test_copies_share_a_shard_if_they_fit(spark):
+    def split(sizes, single, shards):
+        texts = [f"copy {k}" for k, size in enumerate(sizes) for _ in range(size)] + [f"single {i}" for i in range(single)]
+        found = defaultdict(set)
+        for r in shard_documents(frame(spark, [*enumerate(texts)]), shards).collect():
+            found[texts[r.doc_id]].add(r.shard)
+        return [sizes[k] for k in range(len(sizes)) if len(found[f"copy {k}"]) > 1]
+
+    assert split([250, 200, 120, *[30] * 10], 1000, 7) == []
+    assert split([6, 4, 4, 3, 3], 0, 2) == []  # fits only as 6 + 4 and 4 + 3 + 3
+    assert split([300, 90, 40], 70, 5) == [300]
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 100), ("c", "q", 1000)],
                                    "domain string, source string, tokens long")
