@@ -138,7 +138,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     for r in got:
         if r.doc_id is not None and r.doc_id < 400:
             split[r.doc_id // 4].add(r.shard)
-    assert sum(len(s) > 1 for s in split.values()) <= 20  # dealt by hash, nearly all would be
+    assert len(split) == 100 and all(len(s) == 1 for s in split.values())
     assert sorted(r.shard for r in shard_documents(frame(spark, [(1, "a"), (1, "a"), (2, None)]), 7).collect()) == [0, 1, 2]
     assert shard_documents(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
