@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docfold.llm.chat import formatted_threads
 from docfold.llm.decontaminate import find_benchmark_overlaps
 from docfold.llm.jaccard import similar_groups
+from docfold.llm.languages import fit_languages, label_languages
 from docfold.llm.mixing import mix_sources
 from docfold.llm.quality import quality_verdicts
 from docfold.llm.repeats import cut_repeats
@@ -95,3 +96,14 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur before."""
     return cut_repeats(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, by a model fitted on three quarters of the labelled ones.
+
+    ``held_out`` marks the other quarter, on which the predictions can be judged.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = label_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
