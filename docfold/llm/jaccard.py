@@ -5,10 +5,12 @@ for larger sets.  Two sets that differ in few shingles must agree on some segmen
 difference can spoil only one.  So every document is indexed under as many of its segments as a
 partner could spoil, plus one; documents that meet under a segment are compared exactly.
 
-Which segments a document is indexed under follows their expected cost: segments with more
-shingles that are rare in the corpus come first, since few unrelated texts share those.  For
-size bands where whole segments would bring too many chance meetings, fewer and larger segments
-are used, each indexed also with any one shingle left out, so they tolerate one difference.
+A document leaves out half of its segments: those that most other texts share, as counted before.
+So texts with a passage in common do not meet under it unless it makes up most of them.  This loses
+no pair, because all documents prefer segments in one order: of the segments that two similar texts
+agree on, the first is among those that both are indexed under.  For size bands where whole segments
+would bring too many chance meetings, fewer and larger segments are used, each indexed also with any
+one shingle left out, so they tolerate one difference.
 
 Documents with equal sets are one node.  Within a large bucket only a few pivots are compared
 with the others; after each round, members that are already connected need no comparison.  Nor
@@ -32,8 +34,10 @@ from docfold.session import materialize
 
 #: Similar: intersection * MOST >= union * LEAST.
 LEAST, MOST = 4, 5
-#: Counters in which each task looks for very common shingles, as a power of two.
-COUNTER_BITS = 20
+#: Slots of the table of crowded segments, as a power of two, and how many segments it holds at most.
+CROWD_BITS, CROWDED = 20, 1 << 17
+#: Segments that a task counts at a time.
+COUNTED = 1 << 22
 #: Bits in which a set's parities are kept.
 PARITY_BITS = 512
 #: Assumed chance that an unrelated document holds a given shingle that is not very common.
@@ -88,106 +92,147 @@ def allocation(band: int, documents: int) -> tuple[int, bool]:
     """
     largest = 2 ** (band + 1) - 1
     worst = spoiled(largest, largest * MOST // LEAST)
-    whole, tolerant = worst + 1 + worst // 4, worst // 2 + 1
+    whole, tolerant = 2 * (worst + 1), worst // 2 + 1
     meetings = lambda shared: documents * SHARED ** min(shared, 50)
     exact_cost = (worst + 1) * (1 + meetings(max(1.0, largest / whole)))
     tolerant_cost = (largest + tolerant) * (1 + meetings(max(1.0, largest / tolerant - 1)))
     return (tolerant, True) if tolerant_cost < exact_cost else (whole, False)
 
 
-def _entries(rows: np.ndarray, found: np.ndarray, common: np.ndarray, size: np.ndarray, band: int,
-             segments: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row and signature of the index entries of some rows under one band's partition."""
-    new = first_of_run(rows)
-    local = np.cumsum(new) - 1
-    owner, size = rows[new], size[rows[new]]
+def _segments(rows: np.ndarray, found: np.ndarray, band: int, segments: int) -> tuple[np.ndarray, ...]:
+    """Signature and number of shingles ``(row, segment)``, and value and place of every shingle."""
     value = mix(found + _U((band + 1) * 0x9E3779B97F4A7C15 % 2**64))
     segment = (value >> _U(20)) % _U(segments)
+    local = np.cumsum(first_of_run(rows)) - 1
+    count = int(local[-1]) + 1 if len(local) else 0
     slot = local * segments + segment.astype(np.int64)
-    total = np.zeros(len(owner) * segments, np.uint64)
+    total = np.zeros(count * segments, np.uint64)
     np.add.at(total, slot, value)
-    place = mix(np.arange(segments, dtype=np.uint64) + _U(band << 32))
-    signature = mix(total + np.tile(place, len(owner)))
+    total += np.tile(mix(np.arange(segments, dtype=np.uint64) + _U(band << 32)), count)
+    return mix(total).reshape(count, segments), np.bincount(slot, minlength=len(total)).reshape(count, segments), mix(total[slot] - value)
+
+
+def _entries(rows: np.ndarray, found: np.ndarray, crowd: np.ndarray, size: np.ndarray, band: int,
+             segments: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Row and signature of the index entries of some rows under one band's partition."""
+    owner = rows[first_of_run(rows)]
+    signature, filled, without = _segments(rows, found, band, segments)
     if leave_out:
-        without = mix(total[slot] - value + place[segment.astype(np.int64)])
-        return np.r_[np.repeat(owner, segments), rows], np.r_[signature, without]
-    filled = np.bincount(slot, minlength=len(total))
-    rare = np.bincount(slot, ~common[(found >> _U(64 - COUNTER_BITS)).astype(np.int64)], len(total))
+        return np.r_[np.repeat(owner, segments), rows], np.r_[signature.reshape(-1), without]
+    size = size[owner]
     above = size >= 2 ** (band + 1)
     needed = spoiled(size, np.where(above, 2 ** (band + 1) - 1, size * MOST // LEAST)) + 1
-    rank = (_U(255) - np.minimum(rare, 255).astype(np.uint64)) << _U(56)
+    rank = crowd[(signature >> _U(64 - CROWD_BITS)).astype(np.int64)].astype(np.uint64) << _U(56)
     rank |= (_U(255) - np.minimum(filled, 255).astype(np.uint64)) << _U(48) | signature >> _U(16)
-    order = np.argsort(rank.reshape(len(owner), segments), axis=1)
+    order = np.argsort(rank, axis=1)
     chosen = np.arange(segments) < needed[:, None]
-    return np.repeat(owner, needed), np.take_along_axis(
-        signature.reshape(len(owner), segments), order, 1)[chosen]
+    return np.repeat(owner, needed), np.take_along_axis(signature, order, 1)[chosen]
 
 
-def index_entries(rows: np.ndarray, found: np.ndarray, size: np.ndarray, common: np.ndarray,
-                  plan: dict[int, tuple[int, bool]]) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of every row: under its own size band, and under the next smaller band if a
-    set of that band can be similar to it."""
+def _by_band(rows: np.ndarray, size: np.ndarray, plan: dict) -> Iterator[tuple[np.ndarray, int]]:
+    """Which shingles are indexed under which size band.
+
+    That is every row under its own band, and under the next smaller one if a set of that band can
+    be similar to it.
+    """
     bands = np.frexp(size.astype(float))[1] - 1
-    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-    for band in np.unique(bands[size > 0]):
+    for band in map(int, np.unique(bands[size > 0])):
         own = bands[rows] == band
-        out.append(_entries(rows[own], found[own], common, size, int(band), *plan[int(band)]))
-        if int(band) - 1 in plan:
-            own &= size[rows] * LEAST <= MOST * (2 ** int(band) - 1)
-            out.append(_entries(rows[own], found[own], common, size, int(band) - 1, *plan[int(band) - 1]))
+        yield own, band
+        if band - 1 in plan:
+            yield own & (size[rows] * LEAST <= MOST * (2 ** band - 1)), band - 1
+
+
+def index_entries(rows: np.ndarray, found: np.ndarray, size: np.ndarray, crowd: np.ndarray,
+                  plan: dict[int, tuple[int, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and signature of all index entries of every row."""
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for own, band in _by_band(rows, size, plan):
+        out.append(_entries(rows[own], found[own], crowd, size, band, *plan[band]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``row``, ``size``, ``node`` (set hash) and ``parity`` of every row; each task adds a row
-    of common counters."""
+    """``id``, ``row``, ``size``, ``node`` (set hash) and ``parity`` of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, counters, total = 0, np.zeros(1 << COUNTER_BITS, np.int64), 0
-        kind = None
         for batch in batches:
-            kind = batch.schema.types[0]
             for block in blocks(batch.column(1)):
                 rows, found = shingle_sets(block, words)
-                counters += np.bincount((found >> _U(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counters))
                 size, node = set_hashes(rows, found, block.rows)
-                seen, total = seen + block.rows, total + len(found)
                 yield pa.RecordBatch.from_arrays([
                     *[c[block.first:block.first + block.rows] for c in (batch.column(0), batch.column(2))],
-                    pa.array(size, pa.int64()),
-                    pa.array(node), parities(rows, found, block.rows),
-                    pa.nulls(block.rows, pa.list_(pa.int32()))], _SUMMARY)
-        if kind is not None:
-            usual = 4 + 4 * total / len(counters) + seen / 1000
-            slots = np.nonzero(counters > usual)[0].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.nulls(1, kind), pa.array([0], pa.int64()), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
-                pa.nulls(1, pa.list_(pa.int64())), pa.array([slots], pa.list_(pa.int32()))], _SUMMARY)
+                    pa.array(size, pa.int64()), pa.array(node), parities(rows, found, block.rows)],
+                    ["id", "row", "size", "node", "parity"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, row long, size long, node long, parity array<long>, common array<int>")
+    return docs.mapInArrow(run, f"id {kind}, row long, size long, node long, parity array<long>")
+
 
+def _fresh_sets(texts: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, shingles, sizes and set hashes of each block, without the sets that the task has seen."""
+    sent = np.zeros(0, np.int64)
+    for batch in texts:
+        for block in blocks(batch.column(0)):
+            rows, found = shingle_sets(block, words)
+            size, node = set_hashes(rows, found, block.rows)
+            fresh = np.zeros(block.rows, bool)
+            fresh[np.unique(node, return_index=True)[1]] = True
+            fresh &= ~np.isin(node, sent)
+            sent = np.r_[sent, node[fresh]]
+            own = fresh[rows]
+            yield rows[own], found[own], size, node
 
-_SUMMARY = ["id", "row", "size", "node", "parity", "common"]
 
+def _crowds(docs: DataFrame, words: int, plan: dict) -> np.ndarray:
+    """How crowded each slot of segment signatures is: a power of two of texts, 0 for few.
 
-def _buckets(docs: DataFrame, words: int, common: np.ndarray, plan: dict) -> DataFrame:
+    Tasks report the segments that several of their texts share.  The driver gets the ``CROWDED`` most
+    crowded at most; those beyond count as uncrowded, which costs comparisons but no pair.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count() -> pa.RecordBatch:
+            found, often = np.unique(np.concatenate(pending), return_counts=True)
+            several = often > 2
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found[several].view(np.int64)), pa.array(often[several])], ["signature", "texts"])
+
+        pending = [np.zeros(0, np.uint64)]
+        for rows, found, size, _ in _fresh_sets(batches, words):
+            for own, band in _by_band(rows, size, plan):
+                segments, leave_out = plan[band]
+                if not leave_out:
+                    signature, filled, _ = _segments(rows[own], found[own], band, segments)
+                    pending.append(signature[filled > 0])
+            if sum(map(len, pending)) > COUNTED:
+                yield count()
+                pending = [np.zeros(0, np.uint64)]
+        yield count()
+
+    shared = docs.select("text").mapInArrow(run, "signature long, texts long").groupBy("signature").agg(
+        F.floor(F.log2(F.sum("texts"))).cast("int").alias("level"))
+    shared = materialize(shared, "crowded-segments")
+    least, total = 64, 0
+    for level, count in sorted(((r["level"], r["count"]) for r in shared.groupBy("level").count().collect()), reverse=True):
+        total += count
+        if total > CROWDED:
+            break
+        least = level
+    crowd = np.zeros(1 << CROWD_BITS, np.uint8)
+    slots = shared.where(F.col("level") >= least).select(
+        F.shiftrightunsigned("signature", 64 - CROWD_BITS).alias("slot"), "level").toArrow()
+    np.maximum.at(crowd, slots["slot"].to_numpy(), slots["level"].to_numpy().astype(np.uint8))
+    return crowd
+
+
+def _buckets(docs: DataFrame, words: int, crowd: np.ndarray, plan: dict) -> DataFrame:
     """``(signature, node)`` of all index entries; a set that a task has seen is not sent again."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
+    shared = docs.sparkSession.sparkContext.broadcast(crowd)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, sent = np.unpackbits(shared.value).astype(bool), np.zeros(0, np.int64)
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                rows, found = shingle_sets(block, words)
-                size, node = set_hashes(rows, found, block.rows)
-                fresh = np.zeros(block.rows, bool)
-                fresh[np.unique(node, return_index=True)[1]] = True
-                fresh &= ~np.isin(node, sent)
-                sent = np.r_[sent, node[fresh]]
-                own = fresh[rows]
-                owner, signature = index_entries(rows[own], found[own], size, often, plan)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature.view(np.int64)), pa.array(node[owner])], ["signature", "node"])
+        for rows, found, size, node in _fresh_sets(batches, words):
+            owner, signature = index_entries(rows, found, size, shared.value, plan)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signature.view(np.int64)), pa.array(node[owner])], ["signature", "node"])
 
     return docs.select("text").mapInArrow(run, "signature long, node long")
 
@@ -238,18 +283,14 @@ def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     a null id belongs to the group of its text but never names a group.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("row"))
-    summary = materialize(_summaries(docs, words), "shingle-sets")
-    rows = summary.where("size >= 0").drop("common")
-    common = np.zeros(1 << COUNTER_BITS, bool)  # the driver gets at most one number per counter
-    for r in summary.where("size < 0").select(F.explode("common").alias("slot")).distinct().toLocalIterator():
-        common[r["slot"]] = True
+    rows = materialize(_summaries(docs, words), "shingle-sets")
     sizes = {int(r["band"]): r["count"] for r in rows.where("size > 0").groupBy(
         (F.length(F.bin("size")) - 1).alias("band")).count().collect()}
     plan = {band: allocation(band, n) for band, n in sizes.items()}
 
     order = Window.partitionBy("signature").orderBy("node")
     bucket = Window.partitionBy("signature")
-    members = (_buckets(docs, words, common, plan)
+    members = (_buckets(docs, words, _crowds(docs, words, plan), plan)
                .select("signature", "node", F.lag("node").over(order).alias("last"),
                        F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high"))
                .where("low != high and (last is null or last != node)"))

@@ -76,6 +76,16 @@ def test_texts_with_the_same_id_are_told_apart(spark):
     assert Counter((r.doc_id, r.component_id) for r in got) == want
 
 
+def test_texts_with_a_common_passage_do_not_meet_in_the_index(spark):
+    passage = prose(1, 400, 5000)
+    texts = [f"{prose(i + 10, 500, 5000)} {passage} {prose(i + 5000, 200, 5000)}" for i in range(300)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, texts[0] + " end"]], "text string").coalesce(2)
+    plan = {band: (jaccard.allocation(band, 301)[0], False) for band in range(12)}
+    entries = jaccard._buckets(docs, 5, jaccard._crowds(docs, 5, plan), plan)
+    sizes = [r["count"] for r in entries.groupBy("signature").count().collect()]
+    assert max(sizes) <= 4 and sum(n > 1 for n in sizes) > 50  # the near-duplicate still meets its twin
+
+
 def without_repeats(rows, length=100):
     seen, out = set(), {}
     for i, text in sorted(rows):
