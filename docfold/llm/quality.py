@@ -1,20 +1,23 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
-Every document gets exact text statistics.  For each stratum (by default a language) a rule's
-cutoff is chosen on labelled good documents: among a fixed grid of cutoffs, the strictest one
-for which the exact binomial test still shows, after correction for all tests made, that at
-most ``max_rejected`` of the good documents of that stratum would be rejected.  A stratum with
-too few labels to show this for any cutoff gets no cutoff, so it rejects nothing.
+Every document gets exact text statistics.  For each stratum (by default a language), half of the
+labelled good documents lay out a path of cutoffs, from lenient to strict: at each step every rule
+alone would reject the same small share of them.  The other half tests the steps in turn.  The cutoffs
+are those of the strictest step for which the exact binomial test still shows, after correction for
+all strata, that all rules together reject at most ``max_rejected`` of the good documents.  A
+stratum with too few labels to show this for any step gets no cutoffs, so it rejects nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.llm.text import blocks, first_of_run, hashes, mix, window_hashes
@@ -29,6 +32,8 @@ RULES = {
 }
 #: Cutoffs tried for every measure, from strict to lenient.
 GRID = [round(0.01 * 1.12 ** i, 4) for i in range(41)]
+#: Steps from lenient to strict cutoffs.
+STEPS = 21
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -102,43 +107,57 @@ def binomial_tail(rejected: int, total: int, rate: float) -> float:
     return min(1.0, math.exp(top) * math.fsum(math.exp(x - top) for x in logs))
 
 
+def _path(rows: pd.DataFrame) -> pd.DataFrame:
+    """The path of one stratum: at step ``i`` each rule's cutoff is above all but ``i`` in ``STEPS`` shares.
+
+    ``rows`` counts documents by rule and by the number of grid values below their measure.
+    """
+    counts = np.zeros((len(RULES), len(GRID) + 1))
+    for rule, level, n in zip(rows["rule"], rows["level"], rows["n"]):
+        counts[list(RULES).index(rule), level] = n
+    above = counts.sum(axis=1, keepdims=True) - np.cumsum(counts, axis=1)[:, :-1]  # beyond each grid value
+    allowed = rows["max_rejected"].iloc[0] * np.arange(STEPS) / (STEPS - 1) * counts[0].sum()
+    steps = [[GRID[int(np.argmax(x <= most))] if (x <= most).any() else math.inf for x in above] for most in allowed]
+    return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "path": [steps]})
+
+
 def controlled_cutoffs(measured: DataFrame, good: DataFrame, max_rejected: float = 0.02,
                        error: float = 0.05) -> DataFrame:
     """``(stratum, rule, cutoff)``: the strictest cutoffs shown to reject few good documents.
 
     ``measured`` has ``id``, ``stratum`` and a column per rule.  ``good`` lists the ``id`` of good
-    documents; repeated ones count once and null ones not at all.  Tests walk from the most lenient cutoff to stricter ones and stop at the first
-    that fails (fixed-sequence testing), with ``error`` shared among the rules of all strata
-    (Bonferroni), so all guarantees hold together with probability ``1 - error``.  Only counts
-    per stratum, rule and cutoff are combined: the labelled documents themselves stay spread.
+    documents; repeated ones count once and null ones not at all.  Tests walk from the most lenient
+    step to stricter ones and stop at the first that fails (fixed-sequence testing), with ``error``
+    shared among the strata (Bonferroni), so all guarantees hold together with probability
+    ``1 - error``.  A null cutoff rejects nothing.  Only counts per stratum are combined: the
+    labelled documents themselves stay spread.
     """
     labelled = measured.join(good.select("id"), "id", "left_semi")
+    tested = F.pmod(F.xxhash64("id"), F.lit(2)) == 1
     grid = F.array(*[F.lit(c) for c in GRID])
-    above = (labelled.select("stratum", F.explode(F.create_map(
-                 *[x for r in RULES for x in (F.lit(r), F.col(r))])).alias("rule", "value"))
-             .groupBy("stratum", "rule", F.size(F.filter(grid, lambda c: c < F.col("value"))).alias("level"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    per_rule = above.groupBy("stratum", "rule").agg(
-        F.collect_list(F.struct("level", "n")).alias("levels"))
-    tests = per_rule.count()
-
-    def choose(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            found = []
-            for row in batch.to_pylist():
-                counts, best = np.zeros(len(GRID) + 1, int), None
-                for x in row["levels"]:
-                    counts[x["level"]] += x["n"]
-                total = int(counts.sum())
-                for i in range(len(GRID) - 1, -1, -1):
-                    if binomial_tail(int(counts[i + 1:].sum()), total, max_rejected) > error / tests:
-                        break
-                    best = GRID[i]
-                found.append({"stratum": row["stratum"], "rule": row["rule"], "cutoff": best})
-            yield pa.RecordBatch.from_pylist(found, pa.schema(
-                [("stratum", pa.string()), ("rule", pa.string()), ("cutoff", pa.float64())]))
-
-    return per_rule.mapInArrow(choose, "stratum string, rule string, cutoff double")
+    levels = (labelled.where(~tested).select("stratum", F.explode(F.create_map(
+                  *[x for r in RULES for x in (F.lit(r), F.col(r))])).alias("rule", "value"))
+              .groupBy("stratum", "rule", F.size(F.filter(grid, lambda c: c < F.col("value"))).alias("level"))
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("max_rejected", F.lit(max_rejected)))
+    paths = materialize(levels.groupBy("stratum").applyInPandas(_path, "stratum string, path array<array<double>>"),
+                        "cutoff-paths")
+    strata = max(1, paths.count())
+
+    within = lambda cutoffs: reduce(Column.__and__, [F.col(r) <= cutoffs[i] for i, r in enumerate(RULES)])
+    passed = (labelled.where(tested).join(paths, "stratum")
+              .groupBy("stratum", F.size(F.filter("path", within)).alias("passed")).agg(F.count(F.lit(1)).alias("n")))
+
+    def strictest(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.bincount(rows["passed"], rows["n"], STEPS + 1).astype(int)
+        rejected, steps = np.cumsum(counts)[:STEPS], 0
+        while steps < STEPS and binomial_tail(int(rejected[steps]), int(counts.sum()), max_rejected) <= error / strata:
+            steps += 1
+        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "steps": [steps]})
+
+    chosen = passed.groupBy("stratum").applyInPandas(strictest, "stratum string, steps int")
+    last = F.when(F.col("steps") > 0, F.get("path", F.col("steps") - 1))
+    return paths.join(chosen, "stratum", "left").select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.get(last, F.lit(i)).alias("cutoff")) for i, rule in enumerate(RULES)])))
 
 
 def quality_verdicts(docs: DataFrame, good: DataFrame, *, id: str = "doc_id", text: str = "text",

@@ -53,6 +53,22 @@ def test_cutoffs_keep_the_promised_share_of_good_documents(spark):
         assert cutoffs[stratum, "repeated_lines"] == GRID[0]
 
 
+def test_rules_together_keep_the_promised_share(spark):
+    rng = random.Random(6)
+    rules = ["symbols", "repeated_lines", "repeated_words", "long_words"]
+    rows = []
+    for i in range(40_000):  # each rule has a tail of documents of its own
+        values = [0.01] * 4
+        values[rng.randrange(4)] += rng.random() ** 8
+        rows.append((i, "en" if i % 2 else "de", *values))
+    measured = spark.createDataFrame(rows, "id long, stratum string, " + ", ".join(f"{r} double" for r in rules))
+    cutoffs = {(r.stratum, r.rule): r.cutoff for r in controlled_cutoffs(measured, measured.where("id % 4 < 2")).collect()}
+    for stratum in ("en", "de"):
+        held_out = [r[2:] for r in rows if r[1] == stratum and r[0] % 4 >= 2]
+        rejected = sum(any(x > cutoffs[stratum, r] for x, r in zip(values, rules)) for values in held_out)
+        assert 0.005 * len(held_out) < rejected <= 0.02 * len(held_out)
+
+
 def test_binomial_tail_is_exact():
     assert binomial_tail(0, 10, 0.5) == pytest.approx(1 / 1024)
     assert binomial_tail(1, 3, 0.1) == pytest.approx(0.9**3 + 3 * 0.1 * 0.9**2)
