@@ -3,6 +3,7 @@
 Spaced seeds: each mask covers eleven consecutive words but reads only six of them.  Two
 passages that differ in a few words still agree on some mask at some place.  Equal mask hashes
 are only hits; around each hit the aligned words of document and benchmark item are compared.
+Items shorter than a seed are found by the hash of all their words.
 
 Everything runs as Spark SQL expressions.  A bit table of fixed size, filled from the benchmark,
 drops nearly all document positions before the join and never a true hit.
@@ -52,42 +53,70 @@ def _bit_table(keys: DataFrame) -> Column:
         lambda x: x["bits"]).alias("bits")).scalar()
 
 
+def _known(table: Column, key: Column) -> Column:
+    """Whether the table has the key's bit: always true for a key that it was filled with."""
+    slot = F.pmod(key, F.lit(1 << TABLE_BITS))
+    return F.getbit(F.get(table, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
+
+
+def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(id, item, equal, compared)`` for items with fewer words than a seed that stand whole in a text."""
+    keys = items.where(F.size("words").between(1, SPAN - 1)).select(
+        F.col("id").alias("item"), F.size("words").alias("n"), F.xxhash64("words").alias("key"))
+    lengths = [r["n"] for r in keys.select("n").distinct().collect()]  # SPAN - 1 values at most
+    table = _bit_table(keys)
+
+    def windows(n: int) -> Column:
+        key = lambda i: F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice("words", i + 1, F.lit(n))).alias("key"))
+        return F.when(F.size("words") >= n, F.transform(F.sequence(F.lit(0), F.size("words") - n), key)).otherwise(F.array())
+
+    runs = [windows(n) for n in lengths]
+    if not runs:
+        return keys.select("item", "item", "n", "n").toDF("id", "item", "equal", "compared")
+    places = docs.select("id", F.inline(F.concat(*runs))).where(_known(table, F.col("key")))
+    return places.distinct().join(keys, ["key", "n"]).select(
+        "id", "item", F.col("n").alias("equal"), F.col("n").alias("compared"))
+
+
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_id",
                             text: str = "text", item: str = "item_id", item_text: str = "text",
                             min_equal: float = 0.8) -> DataFrame:
     """``(id, item, equal_words, compared_words)`` for each document and item that overlap.
 
     They overlap if, at some hit, at least ``min_equal`` of the item's words up to ``MARGIN``
-    before and after the seed stand at the same places in the document.  The row shows the best
-    such place.  Items shorter than a seed are not searched for.  Null and short texts overlap
-    with nothing; repeated rows count once.
+    before and after the seed stand at the same places in the document, or all ``SPAN`` words under
+    the seed do.  The row shows the best such place.  An item with fewer than ``SPAN`` words overlaps
+    with the documents that hold all of it in a row; one without words overlaps with nothing.
+    Null and blank texts overlap with nothing; repeated rows count once.
     """
-    items = _positions(benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("_text"))
-                       .distinct().select("id", word_hashes(F.col("_text")).alias("words")))
+    whole = (benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("_text"))
+             .distinct().select("id", word_hashes(F.col("_text")).alias("words")))
+    items = _positions(whole)
     start = F.greatest(F.col("at") - MARGIN, F.lit(0))
     keys = items.select(
         F.col("id").alias("item"), (F.col("at") - start).alias("before"),
         F.slice("words", start + 1, F.col("at") - start + SPAN + MARGIN).alias("wanted"),
         F.explode(F.array(*_seeds(F.col("words"), F.col("at")))).alias("key"))
     table = _bit_table(keys)
-    places = _positions(docs.select(F.col(id).alias("id"), word_hashes(F.col(text)).alias("words")))
-    slot = lambda key: F.pmod(key, F.lit(1 << TABLE_BITS))
-    known = lambda key: F.getbit(F.get(table, F.shiftright(slot(key), 6).cast("int")),
-                                 slot(key).bitwiseAND(63).cast("int")) == 1
+    texts = docs.select(F.col(id).alias("id"), word_hashes(F.col(text)).alias("words"))
+    places = _positions(texts)
     seeds = places.select("id", "words", "at", *[
         s.alias(f"s{m}") for m, s in enumerate(_seeds(F.col("words"), F.col("at")))])
-    any_known = known(F.col("s0"))
+    any_known = _known(table, F.col("s0"))
     for m in range(1, len(MASKS)):
-        any_known |= known(F.col(f"s{m}"))
+        any_known |= _known(table, F.col(f"s{m}"))
     first = F.greatest(F.col("at") - MARGIN, F.lit(0))
     hits = seeds.where(any_known).select(
         "id", (F.col("at") - first).alias("lead"),
         F.slice("words", first + 1, F.col("at") - first + SPAN + MARGIN).alias("around"),
         F.explode(F.array(*[f"s{m}" for m in range(len(MASKS))])).alias("key"))
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("wanted") - 1), lambda i: F.get(
-        F.col("around"), i - F.col("before") + F.col("lead")) == F.get(F.col("wanted"), i)))
-    found = hits.join(keys, "key").select("id", "item", equal.alias("equal"), F.size("wanted").alias("compared"))
-    return (found.where(F.col("equal") >= min_equal * F.col("compared")).groupBy("id", "item")
+    same = F.transform("wanted", lambda w, i: F.coalesce(
+        F.get("around", i - F.col("before") + F.col("lead")) == w, F.lit(False)))
+    found = (hits.join(keys, "key").select("id", "item", "before", same.alias("same"))
+             .select("id", "item", F.size(F.filter("same", lambda x: x)).alias("equal"), F.size("same").alias("compared"),
+                     F.forall(F.slice("same", F.col("before") + 1, F.lit(SPAN)), lambda x: x).alias("unbroken"))
+             .where(F.col("unbroken") | (F.col("equal") >= min_equal * F.col("compared"))).drop("unbroken"))
+    return (found.unionByName(_short_items(texts, whole)).groupBy("id", "item")
             .agg(F.max(F.struct("equal", "compared")).alias("best"))
             .select(F.col("id").alias(id), F.col("item").alias(item),
                     F.col("best.equal").alias("equal_words"), F.col("best.compared").alias("compared_words")))

@@ -130,11 +130,27 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
         rows.append((300 + i, " ".join(text.split(" ")[:8]) + " " + prose(i, 60)))
     benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
     found = find_benchmark_overlaps(frame(spark, rows), benchmark).collect()
-    want = {(base + i, i) for base in (100, 200) for i in range(12)} | {(None, 3)}
+    want = {(base + i, i) for base in (100, 200) for i in range(12)} | {(None, 3), (20, 51)}
     assert Counter((r.doc_id, r.item_id) for r in found) == Counter(want)
     assert find_benchmark_overlaps(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_verbatim_excerpts_are_found(spark):
+    items = [(n, prose(700 + n, n, 5000)) for n in range(1, 61)]
+    rows = [(n, f"{prose(n, 20, 90)} {text} {prose(n + 99, 9, 90)}") for n, text in items]
+    rows += [(100 + n, " ".join([prose(n, 30, 90), *items[59][1].split(" ")[20:20 + n], prose(n, 8, 90)])) for n in range(5, 17)]
+    rows += [(200 + n, " ".join([*text.split(" ")[1:], "end"])) for n, text in items[:10]]  # one word short
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_overlaps(frame(spark, rows), benchmark).collect()}
+
+    def overlaps(words, item):  # an item, or eleven words of it, stands in the text as it is
+        n = min(len(item), 11)
+        parts = {tuple(item[i:i + n]) for i in range(len(item) - n + 1)}
+        return any(tuple(words[i:i + n]) in parts for i in range(len(words) - n + 1))
+    want = {(i, n) for i, text in rows for n, item in items if overlaps(text.split(" "), item.split(" "))}
+    assert found == want and {(100 + n, 60) for n in range(11, 17)} <= want
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [prose(i // 4, 30) for i in range(400)] + ["hot"] * 150 + odd_texts()
     got = shard_documents(frame(spark, [(None if i == 9 else i, t) for i, t in enumerate(texts)]), 7).collect()
