@@ -19,7 +19,7 @@ from docfold.operators.filters import filter_active
 from docfold.plans import (audit, catalog, changes, documents, graph, index_build, index_table,
                            participants, quality, reports, versions)
 from docfold.session import scratch_path
-from docfold.sinks import bulk, export
+from docfold.sinks import bulk, delivery, export
 from docfold.sources.ingest import ingest_staging as land_staging
 from docfold.sources.staging import Staging, read_index, read_staging, read_table
 from docfold.sources.staging import decode_binary_columns as decode
@@ -162,6 +162,17 @@ def submit_bulk_batches(spark: SparkSession, catalog_dir: str, send=None,
     return bulk.submit_bulk(changes_full(spark, catalog_dir), send, batch_size)
 
 
+def resume_bulk_delivery(spark: SparkSession, catalog_dir: str, ledger: str | None = None, send=None,
+                         max_bytes: int = 1_000_000) -> DataFrame:
+    """Send the actions of the full change set that have no receipt in ``ledger`` yet.
+
+    Without ``send`` the request bodies go to a drop folder, as in ``submit_bulk_batches``.
+    """
+    send = send or bulk.FolderTransport(scratch_path(spark, "bulk_outbox"))
+    return delivery.resume_delivery(changes_full(spark, catalog_dir), send,
+                                    ledger or scratch_path(spark, "delivery_ledger"), max_bytes)
+
+
 # Exports -----------------------------------------------------------------------------------
 
 def search_export_json(spark: SparkSession, catalog_dir: str, path: str | None = None) -> DataFrame:

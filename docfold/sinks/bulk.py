@@ -68,21 +68,26 @@ def write_bulk_ndjson(changes: DataFrame, path: str, index: str = INDEX) -> Data
     return lines
 
 
-def bulk_requests(changes: DataFrame, index: str = INDEX) -> DataFrame:
-    """One row per action, ``(id, seq, op, payload)``, the payload being its newline-ended lines."""
+def bulk_requests(changes: DataFrame, index: str = INDEX, *keep: str) -> DataFrame:
+    """One row per action, ``(id, seq, op, payload)``, the payload being its newline-ended lines.
+
+    Columns named in ``keep`` come after ``op``.
+    """
     upserts = changes.where(F.col("op") == "upsert")
     body = F.to_json(F.struct(F.col("doc").alias("doc"), F.lit(True).alias("doc_as_upsert")),
                      _KEEP_NULLS)
-    upserts = upserts.select("id", "seq", "op", F.concat_ws(
+    upserts = upserts.select("id", "seq", "op", *keep, F.concat_ws(
         "\n", _action_line("update", index), body, F.lit("")).alias("payload"))
     deletes = changes.where(F.col("op") == "delete").select(
-        "id", "seq", "op", F.concat(_action_line("delete", index), F.lit("\n")).alias("payload"))
+        "id", "seq", "op", *keep, F.concat(_action_line("delete", index), F.lit("\n")).alias("payload"))
     return upserts.unionByName(deletes).withColumn("seq", F.col("seq").cast("int"))
 
 
 def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
-                batch_size: int = 500, index: str = INDEX) -> DataFrame:
-    """Deliver the change set in batches of at most ``batch_size`` actions per request.
+                batch_size: int = 500, index: str = INDEX, max_bytes: int = 10_000_000) -> DataFrame:
+    """Deliver the change set in batches of at most ``batch_size`` actions and ``max_bytes`` per request.
+
+    Only a request with a single action may be larger.
 
     ``send(body)`` receives the concatenated action lines of one batch and returns one status
     per action (or ``None`` for all 'ok'); it raises on transport failure, which fails the task
@@ -99,8 +104,7 @@ def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
 
         part = TaskContext.get().partitionId()
         pending: list[pd.DataFrame] = []
-        count = 0
-        number = 0
+        count, size, number = 0, 0, 0
 
         def flush(batch: pd.DataFrame, number: int) -> pd.DataFrame:
             statuses = send("".join(batch["payload"]))
@@ -114,14 +118,13 @@ def submit_bulk(changes: DataFrame, send: Callable[[str], Sequence[str] | None],
                                  "batch": f"{part}-{number}", "status": list(statuses)})
 
         for frame in frames:
-            pending.append(frame)
-            count += len(frame)
-            while count >= batch_size:
-                joined = pd.concat(pending, ignore_index=True)
-                head, rest = joined.iloc[:batch_size], joined.iloc[batch_size:]
-                yield flush(head, number)
-                number += 1
-                pending, count = [rest], len(rest)
+            start = 0
+            for i, more in enumerate(frame["payload"].map(lambda p: len(p.encode()))):
+                if count and (count == batch_size or size + more > max_bytes):
+                    yield flush(pd.concat([*pending, frame.iloc[start:i]], ignore_index=True), number)
+                    pending, start, count, size, number = [], i, 0, 0, number + 1
+                count, size = count + 1, size + more
+            pending.append(frame.iloc[start:])
         if count:
             yield flush(pd.concat(pending, ignore_index=True), number)
 
