@@ -17,9 +17,9 @@ from docfold import schemas
 from docfold.operators import aggregates
 from docfold.operators.filters import filter_active
 from docfold.plans import (audit, catalog, changes, documents, graph, index_build, index_table,
-                           participants, quality, reports, versions)
+                           participants, quality, reports, review, versions)
 from docfold.session import scratch_path
-from docfold.sinks import bulk, delivery, export
+from docfold.sinks import bulk, delivery, export, manifests
 from docfold.sources.ingest import ingest_staging as land_staging
 from docfold.sources.staging import Staging, read_index, read_staging, read_table
 from docfold.sources.staging import decode_binary_columns as decode
@@ -186,6 +186,12 @@ def search_export_json_array(spark: SparkSession, catalog_dir: str,
     return export.export_search_json_array(search_documents(spark, catalog_dir), path)
 
 
+def publication_manifests(spark: SparkSession, catalog_dir: str, path: str | None = None) -> DataFrame:
+    """Write a download manifest for each publication; returns the rows of all of them."""
+    found = manifests.publication_manifests(search_documents(spark, catalog_dir))
+    return manifests.write_manifests(found, path or scratch_path(spark, "manifests"))
+
+
 # Audit -------------------------------------------------------------------------------------
 
 def _audit(spark: SparkSession, catalog_dir: str, path: str | None, **scope) -> DataFrame:
@@ -338,6 +344,30 @@ def retired_at_release(spark: SparkSession, catalog_dir: str, release: object) -
     return quality.retired_at_release(staging(spark, catalog_dir), release)
 
 
+# Reviews before a release --------------------------------------------------------------------
+
+def hidden_document_values(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Documents whose single-valued fields show one value and hide others."""
+    return review.hidden_document_values(staging(spark, catalog_dir))
+
+
+def participant_singling_traits(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Participants whom a few published traits single out."""
+    return review.participant_singling_traits(staging(spark, catalog_dir))
+
+
+def similar_participant_codes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Participant codes that one typing error tells apart."""
+    return review.similar_participant_codes(staging(spark, catalog_dir).participant)
+
+
+def metadata_field_rules(spark: SparkSession, catalog_dir: str, path: str | None = None) -> DataFrame:
+    """Rules among metadata fields; the release rows that break them are written to ``path``."""
+    rules, breaking = review.metadata_field_rules(staging(spark, catalog_dir))
+    breaking.write.parquet(path or scratch_path(spark, "rule_violations"))
+    return rules
+
+
 # Reports -----------------------------------------------------------------------------------
 
 def release_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -453,3 +483,17 @@ def stream_sunset_deletes(spark: SparkSession, catalog_dir: str,
     return release_stream.stream_sunset_deletes(
         _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file,
         f"{work}/landed", f"{work}/checkpoint")
+
+
+def stream_index_actions(spark: SparkSession, catalog_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the release rows and log when each public id comes into force and goes out."""
+    work = work_dir or scratch_path(spark, "stream_index_actions")
+    return release_stream.stream_index_actions(
+        _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file, f"{work}/landed", f"{work}/checkpoint")
+
+
+def stream_upload_sessions(spark: SparkSession, catalog_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the release rows and find the upload sessions of each package."""
+    work = work_dir or scratch_path(spark, "stream_upload_sessions")
+    return release_stream.stream_upload_sessions(
+        _release_stream(spark, catalog_dir), staging(spark, catalog_dir).file, f"{work}/landed", f"{work}/checkpoint")

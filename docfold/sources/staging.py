@@ -8,7 +8,8 @@ with NULLs without complaint.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,8 @@ def decode_binary_columns(df: DataFrame) -> DataFrame:
     ])
 
 
-@dataclass(frozen=True)
 class Staging:
-    """The staging catalogue: one DataFrame per table.
+    """The staging catalogue: one DataFrame per table, read when a job first asks for it.
 
     ``participant`` has ``tissue_source`` decoded to text; ``participant_raw`` keeps the stored
     bytes for validation.
@@ -83,37 +83,44 @@ class Staging:
     doi: DataFrame
     ar_file_info: DataFrame
     metadata_type: DataFrame
-    participant_raw: DataFrame | None = None
+    participant_raw: DataFrame
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        # Reached only for tables that no job has asked for yet.
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        table = self._tables[name]
+        table = table if isinstance(table, DataFrame) else table()
+        setattr(self, name, table)
+        return table
 
     @classmethod
-    def from_frames(cls, frames: dict[str, DataFrame]) -> "Staging":
-        raw = frames["participant"]
-        decoded = decode_binary_columns(raw)
-        return cls(
-            file=frames["data_file"], file_participant=frames["file_participant"],
-            participant=decoded, doi_files=frames["doi_files"], doi=frames["doi"],
-            ar_file_info=frames["ar_file_info"], metadata_type=frames["metadata_type"],
-            participant_raw=raw,
-        )
+    def from_frames(cls, frames: dict[str, DataFrame | Callable[[], DataFrame]]) -> "Staging":
+        """A catalogue of tables as stored, by table name; functions are called when first needed."""
+        frames = dict(frames)
+        t = cls(file=frames.pop("data_file"), participant_raw=frames.pop("participant"), **frames)
+        t._tables["participant"] = lambda: decode_binary_columns(t.participant_raw)
+        return t
 
     def tables(self) -> dict[str, DataFrame]:
         """Table name -> DataFrame as stored (participant with its raw bytes)."""
         return {
             "data_file": self.file, "file_participant": self.file_participant,
-            "participant": self.participant_raw if self.participant_raw is not None
-            else self.participant,
-            "doi_files": self.doi_files, "doi": self.doi, "ar_file_info": self.ar_file_info,
-            "metadata_type": self.metadata_type,
+            "participant": self.participant_raw, "doi_files": self.doi_files, "doi": self.doi,
+            "ar_file_info": self.ar_file_info, "metadata_type": self.metadata_type,
         }
 
     def with_tables(self, **frames: DataFrame) -> "Staging":
-        return replace(self, **frames)
+        return Staging(**{**{name: lambda name=name: getattr(self, name) for name in self._tables}, **frames})
 
 
 def read_staging(spark: SparkSession, root: str) -> Staging:
-    """Read ``<root>/<table>.parquet`` for the seven staging tables."""
+    """Read ``<root>/<table>.parquet`` for those of the seven staging tables that a job uses."""
     return Staging.from_frames({
-        name: read_table(spark, f"{root.rstrip('/')}/{name}.parquet", schema, name)
+        name: partial(read_table, spark, f"{root.rstrip('/')}/{name}.parquet", schema, name)
         for name, schema in schemas.STAGING_TABLES.items()})
 
 

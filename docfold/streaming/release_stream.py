@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from docfold import schemas
 from docfold.functions.releases import whole_release
@@ -128,3 +129,63 @@ def stream_sunset_deletes(rows: DataFrame, file: DataFrame, landing: str,
     return (retired.where(F.col("release_sunset_version") == target).join(ids, "file_id")
             .select(F.explode(F.array_repeat("dl_file_id", F.col("copies").cast("int")))
                     .alias("dl_file_id")))
+
+
+def _landed(rows: DataFrame, schema: str, landing: str, checkpoint: str, summarise) -> DataFrame:
+    """Stream ``rows`` into a table that holds ``summarise(batch)`` of every batch, and return it."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{landing}/batch_id=-1")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(land), checkpoint)
+    return spark.read.schema(schema).parquet(landing)
+
+
+def stream_index_actions(rows: DataFrame, file: DataFrame, landing: str, checkpoint: str) -> DataFrame:
+    """``(dl_file_id, release, action)``: when each public id comes into force and goes out again.
+
+    A release row is in force from its release up to its sunset.  The rows of an id are merged into
+    stretches without a gap; each begins with an upsert and, if it ends, ends with a delete.  As the
+    log is derived from all landed rows, late and repeated rows change nothing.
+    """
+    landed = _landed(rows, "file_id bigint, start decimal(10,2), end decimal(10,2)", landing, checkpoint, lambda batch: (
+        batch.where("release_version is not null and (release_sunset_version is null or release_sunset_version > release_version)")
+        .select("file_id", F.col("release_version").alias("start"), F.col("release_sunset_version").alias("end")).distinct()))
+    ids = file.select("file_id", "dl_file_id").where(F.col("dl_file_id").isNotNull())
+    # There are few releases, so few distinct stretches are left of an id that very many files hold.
+    spans = landed.join(ids, "file_id").select("dl_file_id", "start", F.isnull("end").alias("open"), "end").distinct()
+    before = Window.partitionBy("dl_file_id").orderBy("start", "open", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(~F.max("open").over(before) & (F.col("start") > F.max("end").over(before)),
+                       F.count(F.lit(1)).over(before) == 0)
+    upto = Window.partitionBy("dl_file_id").orderBy("start", "open", "end").rowsBetween(Window.unboundedPreceding, 0)
+    merged = (spans.withColumn("apart", apart).withColumn("stretch", F.count_if("apart").over(upto))
+              .groupBy("dl_file_id", "stretch").agg(F.min("start").alias("start"), F.max("open").alias("open"), F.max("end").alias("end")))
+    actions = F.array(F.struct(F.col("start").alias("release"), F.lit("upsert").alias("action")),
+                      F.struct(F.when(~F.col("open"), F.col("end")).alias("release"), F.lit("delete").alias("action")))
+    return merged.select("dl_file_id", F.inline(actions)).where(F.col("release").isNotNull())
+
+
+def stream_upload_sessions(rows: DataFrame, file: DataFrame, landing: str, checkpoint: str, gap_days: int = 7) -> DataFrame:
+    """Upload sessions of each package: release rows loaded at most ``gap_days`` after the one before.
+
+    Rows are summed up by file and day first.  A day never falls into two sessions, so sessions are
+    found over the days of a package, however many rows it has.  All landed rows count, late ones too.
+    """
+    landed = _landed(rows, "file_id bigint, day date, first timestamp, last timestamp, rows bigint", landing, checkpoint, lambda batch: (
+        batch.groupBy("file_id", utc_day("loaded_at").alias("day")).agg(
+            F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count(F.lit(1)).alias("rows"))))
+    loads = landed.join(file.select("file_id", "package_id"), "file_id")
+    days = loads.groupBy("package_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))
+    order = Window.partitionBy("package_id").orderBy("day")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    days = days.withColumn("new", F.coalesce(gap > gap_days * 86_400_000_000, F.lit(True)))
+    days = days.withColumn("session", F.count_if("new").over(order))
+    sessions = days.groupBy("package_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("rows").alias("release_rows"))
+    same = lambda a, b, key: F.col(f"{a}.package_id").eqNullSafe(F.col(f"{b}.package_id")) & (F.col(f"{a}.{key}") == F.col(f"{b}.{key}"))
+    files = (loads.alias("l").join(days.alias("d"), same("l", "d", "day")).select("l.package_id", "d.session", "l.file_id").distinct()
+             .groupBy("package_id", "session").agg(F.count(F.lit(1)).alias("files")))
+    return sessions.alias("s").join(files.alias("f"), same("s", "f", "session")).select(
+        "s.package_id", "session_start", "session_end", "release_rows", "files")
