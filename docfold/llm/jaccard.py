@@ -45,6 +45,12 @@ SHARED = 0.003
 _U = np.uint64
 
 
+def _by_row(rows: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Order by row, then by the leading bits of each hash: equal hashes of a row are neighbours."""
+    bits = _U(int(rows.max(initial=0)).bit_length() + 1)
+    return np.argsort(rows.astype(np.uint64) << (_U(64) - bits) | found >> bits)
+
+
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of each distinct shingle, sorted; a shorter text is one shingle."""
     starts, ends = block.words()
@@ -58,7 +64,7 @@ def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
         rows.append(row[at])
         found.append(windows[at])
     rows, found = np.concatenate(rows), np.concatenate(found)
-    order = np.lexsort((found, rows))
+    order = _by_row(rows, found)
     rows, found = rows[order], found[order]
     new = first_of_run(found) | first_of_run(rows)
     return rows[new], found[new]
@@ -73,9 +79,8 @@ def set_hashes(rows: np.ndarray, found: np.ndarray, count: int) -> tuple[np.ndar
 
 def parities(rows: np.ndarray, found: np.ndarray, count: int) -> pa.Array:
     """For every row, whether an odd number of its shingles falls on each bit, as 64-bit numbers."""
-    bits = np.zeros((count, PARITY_BITS), np.uint8)
-    np.bitwise_xor.at(bits, (rows, (found % _U(PARITY_BITS)).astype(np.int64)), 1)
-    words = np.packbits(bits, axis=1).view(np.int64).reshape(-1)
+    often = np.bincount(rows * PARITY_BITS + (found % _U(PARITY_BITS)).astype(np.int64), minlength=count * PARITY_BITS)
+    words = np.packbits((often & 1).astype(bool)).view(np.int64)
     return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(words))
 
 
@@ -135,12 +140,13 @@ def _by_band(rows: np.ndarray, size: np.ndarray, plan: dict) -> Iterator[tuple[n
     That is every row under its own band, and under the next smaller one if a set of that band can
     be similar to it.
     """
-    bands = np.frexp(size.astype(float))[1] - 1
-    for band in map(int, np.unique(bands[size > 0])):
-        own = bands[rows] == band
+    bands = np.where(size > 0, np.frexp(size.astype(float))[1] - 1, -1)
+    of_shingle = bands[rows]
+    for band in map(int, np.unique(of_shingle)):
+        own = np.nonzero(of_shingle == band)[0]
         yield own, band
         if band - 1 in plan:
-            yield own & (size[rows] * LEAST <= MOST * (2 ** band - 1)), band - 1
+            yield own[size[rows[own]] * LEAST <= MOST * (2 ** band - 1)], band - 1
 
 
 def index_entries(rows: np.ndarray, found: np.ndarray, size: np.ndarray, crowd: np.ndarray,
@@ -241,22 +247,21 @@ def _similar(pairs: DataFrame, words: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar, by their exact shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                keys, sizes = [], []
-                for side in (2, 3):
-                    of_side, size = [], []
-                    for block in blocks(part.column(side)):
-                        rows, found = shingle_sets(block, words)
-                        of_side.append(np.c_[(rows + block.first).astype(np.uint64), found])
-                        size.append(np.bincount(rows, minlength=block.rows))
-                    keys.append(np.concatenate(of_side))
-                    sizes.append(np.concatenate(size))
-                both = np.concatenate(keys)
-                both = both[np.lexsort((both[:, 1], both[:, 0]))]
-                twice = (both[1:] == both[:-1]).all(axis=1)
-                equal = np.bincount(both[1:][twice, 0].astype(np.int64), minlength=part.num_rows)
-                close = equal * MOST >= (sizes[0] + sizes[1] - equal) * LEAST
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
+                # A text stands in several pairs; its set is made once.
+                nodes, one, at = np.unique(np.concatenate([part.column(i).to_numpy() for i in (0, 1)]),
+                                           return_index=True, return_inverse=True)
+                texts = pa.concat_arrays([part.column(2), part.column(3)]).take(pa.array(one))
+                sets = []
+                for block in blocks(texts):
+                    rows, found = shingle_sets(block, words)
+                    sets += np.split(found, np.searchsorted(rows, np.arange(1, block.rows)))
+                close = []
+                for a, b in zip(at[:part.num_rows], at[part.num_rows:]):
+                    both = np.sort(np.concatenate([sets[a], sets[b]]))
+                    equal = np.count_nonzero(both[1:] == both[:-1])
+                    close.append(equal * MOST >= (len(both) - equal) * LEAST)
                 yield part.select([0, 1]).filter(pa.array(close))
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
