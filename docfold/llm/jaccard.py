@@ -37,7 +37,7 @@ LEAST, MOST = 4, 5
 #: Slots of the table of crowded segments, as a power of two, and how many segments it holds at most.
 CROWD_BITS, CROWDED = 20, 1 << 17
 #: Segments that a task counts at a time.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 #: Bits in which a set's parities are kept.
 PARITY_BITS = 512
 #: Assumed chance that an unrelated document holds a given shingle that is not very common.
@@ -196,22 +196,28 @@ def _crowds(docs: DataFrame, words: int, plan: dict) -> np.ndarray:
     crowded at most; those beyond count as uncrowded, which costs comparisons but no pair.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, filled_up = np.zeros(COUNTED, np.uint64), 0
+
         def count() -> pa.RecordBatch:
-            found, often = np.unique(np.concatenate(pending), return_counts=True)
-            several = often > 2
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[several].view(np.int64)), pa.array(often[several])], ["signature", "texts"])
+            found = pending[:filled_up]
+            found.sort()
+            # A signature that occurs n times equals the one two places before it n - 2 times.
+            found, more = np.unique(found[2:][found[2:] == found[:-2]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(more + 2)], ["signature", "texts"])
 
-        pending = [np.zeros(0, np.uint64)]
         for rows, found, size, _ in _fresh_sets(batches, words):
             for own, band in _by_band(rows, size, plan):
                 segments, leave_out = plan[band]
                 if not leave_out:
                     signature, filled, _ = _segments(rows[own], found[own], band, segments)
-                    pending.append(signature[filled > 0])
-            if sum(map(len, pending)) > COUNTED:
-                yield count()
-                pending = [np.zeros(0, np.uint64)]
+                    signature = signature[filled > 0]
+                    while len(signature):
+                        part = signature[:COUNTED - filled_up]
+                        pending[filled_up:filled_up + len(part)] = part
+                        filled_up, signature = filled_up + len(part), signature[len(part):]
+                        if filled_up == COUNTED:
+                            yield count()
+                            filled_up = 0
         yield count()
 
     shared = docs.select("text").mapInArrow(run, "signature long, texts long").groupBy("signature").agg(

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,18 +106,18 @@ def binomial_tail(rejected: int, total: int, rate: float) -> float:
     return min(1.0, math.exp(top) * math.fsum(math.exp(x - top) for x in logs))
 
 
-def _path(rows: pd.DataFrame) -> pd.DataFrame:
+def _path(rows: pa.Table) -> pa.Table:
     """The path of one stratum: at step ``i`` each rule's cutoff is above all but ``i`` in ``STEPS`` shares.
 
     ``rows`` counts documents by rule and by the number of grid values below their measure.
     """
     counts = np.zeros((len(RULES), len(GRID) + 1))
-    for rule, level, n in zip(rows["rule"], rows["level"], rows["n"]):
-        counts[list(RULES).index(rule), level] = n
+    for row in rows.to_pylist():
+        counts[list(RULES).index(row["rule"]), row["level"]] = row["n"]
     above = counts.sum(axis=1, keepdims=True) - np.cumsum(counts, axis=1)[:, :-1]  # beyond each grid value
-    allowed = rows["max_rejected"].iloc[0] * np.arange(STEPS) / (STEPS - 1) * counts[0].sum()
+    allowed = rows["max_rejected"][0].as_py() * np.arange(STEPS) / (STEPS - 1) * counts[0].sum()
     steps = [[GRID[int(np.argmax(x <= most))] if (x <= most).any() else math.inf for x in above] for most in allowed]
-    return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "path": [steps]})
+    return pa.table({"stratum": rows["stratum"][:1], "path": [steps]})
 
 
 def controlled_cutoffs(measured: DataFrame, good: DataFrame, max_rejected: float = 0.02,
@@ -139,7 +138,7 @@ def controlled_cutoffs(measured: DataFrame, good: DataFrame, max_rejected: float
                   *[x for r in RULES for x in (F.lit(r), F.col(r))])).alias("rule", "value"))
               .groupBy("stratum", "rule", F.size(F.filter(grid, lambda c: c < F.col("value"))).alias("level"))
               .agg(F.count(F.lit(1)).alias("n")).withColumn("max_rejected", F.lit(max_rejected)))
-    paths = materialize(levels.groupBy("stratum").applyInPandas(_path, "stratum string, path array<array<double>>"),
+    paths = materialize(levels.groupBy("stratum").applyInArrow(_path, "stratum string, path array<array<double>>"),
                         "cutoff-paths")
     strata = max(1, paths.count())
 
@@ -147,14 +146,14 @@ def controlled_cutoffs(measured: DataFrame, good: DataFrame, max_rejected: float
     passed = (labelled.where(tested).join(paths, "stratum")
               .groupBy("stratum", F.size(F.filter("path", within)).alias("passed")).agg(F.count(F.lit(1)).alias("n")))
 
-    def strictest(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.bincount(rows["passed"], rows["n"], STEPS + 1).astype(int)
+    def strictest(rows: pa.Table) -> pa.Table:
+        counts = np.bincount(rows["passed"].to_numpy(), rows["n"].to_numpy(), STEPS + 1).astype(int)
         rejected, steps = np.cumsum(counts)[:STEPS], 0
         while steps < STEPS and binomial_tail(int(rejected[steps]), int(counts.sum()), max_rejected) <= error / strata:
             steps += 1
-        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "steps": [steps]})
+        return pa.table({"stratum": rows["stratum"][:1], "steps": pa.array([steps], pa.int32())})
 
-    chosen = passed.groupBy("stratum").applyInPandas(strictest, "stratum string, steps int")
+    chosen = passed.groupBy("stratum").applyInArrow(strictest, "stratum string, steps int")
     last = F.when(F.col("steps") > 0, F.get("path", F.col("steps") - 1))
     return paths.join(chosen, "stratum", "left").select("stratum", F.inline(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.get(last, F.lit(i)).alias("cutoff")) for i, rule in enumerate(RULES)])))
