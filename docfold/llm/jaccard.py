@@ -21,10 +21,11 @@ do sets whose parities differ too much: each shingle that only one set has flips
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,6 +37,8 @@ from docfold.session import materialize
 LEAST, MOST = 4, 5
 #: Slots of the table of crowded segments, as a power of two, and how many segments it holds at most.
 CROWD_BITS, CROWDED = 20, 1 << 17
+#: Texts that go to a Python worker at a time.
+BATCH = 1000
 #: Segments that a task counts at a time.
 COUNTED = 1 << 21
 #: Bits in which a set's parities are kept.
@@ -283,6 +286,18 @@ def _may_be_similar() -> Column:
             & (flipped * (MOST + LEAST) <= (size + partner) * (MOST - LEAST)))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send ``BATCH`` rows at a time to Python: whole texts are long, and tasks share an executor's memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                    words: int = 5) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every row.
@@ -293,6 +308,11 @@ def similar_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     none and is linked with nothing.  Equal texts are linked, repeated rows included; a row with
     a null id belongs to the group of its text but never names a group.
     """
+    with _small_batches(docs.sparkSession):
+        return _similar_groups(docs, id, text, words)
+
+
+def _similar_groups(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("row"))
     rows = materialize(_summaries(docs, words), "shingle-sets")
     sizes = {int(r["band"]): r["count"] for r in rows.where("size > 0").groupBy(
