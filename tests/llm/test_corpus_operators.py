@@ -1,6 +1,7 @@
 """Operators that compare documents: similar groups, repeats, leaks, shards and mixtures."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -182,6 +183,30 @@ def test_copies_share_a_shard_if_they_fit(spark):
     assert split([300, 90, 40], 70, 5) == [300]
 
 
+def test_moves_cut_as_few_links_as_the_best_placement(spark):
+    def fewest_cut(sizes, singles, shards):
+        """Fewest groups that any placement into equal shards must split."""
+        total = sum(sizes) + singles
+        quota = [total // shards + (s < total % shards) for s in range(shards)]
+        best = len(sizes)
+        for choice in itertools.product(range(-1, shards), repeat=len(sizes)):
+            used = Counter()
+            for size, shard in zip(sizes, choice):
+                used[shard] += size
+            if all(used[s] <= quota[s] for s in range(shards)):
+                best = min(best, choice.count(-1))
+        return best
+
+    rng = random.Random(5)
+    for shards in (2, 3, 3):
+        sizes, singles = [rng.randint(2, 9) for _ in range(6)], rng.randint(3, 12)
+        texts = [f"copy {k}" for k, size in enumerate(sizes) for _ in range(size)] + [f"single {i}" for i in range(singles)]
+        found = defaultdict(set)
+        for r in shard_documents(frame(spark, [*enumerate(texts)]), shards).collect():
+            found[texts[r.doc_id]].add(r.shard)
+        assert sum(len(s) > 1 for s in found.values()) == fewest_cut(sizes, singles, shards)
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 100), ("c", "q", 1000)],
                                    "domain string, source string, tokens long")
