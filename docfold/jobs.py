@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from docfold import schemas
 from docfold.operators import aggregates
 from docfold.operators.filters import filter_active
-from docfold.plans import (audit, catalog, changes, documents, graph, index_build, index_table,
-                           participants, quality, reports, review, versions)
+from docfold.plans import (audit, catalog, changes, documents, graph, index_buckets, index_build,
+                           index_table, participants, quality, reports, review, versions)
 from docfold.session import scratch_path
 from docfold.sinks import bulk, delivery, export, manifests
 from docfold.sources.ingest import ingest_staging as land_staging
@@ -233,6 +233,22 @@ def apply_changes_for_release(spark: SparkSession, catalog_dir: str,
     return after.select("doc_id", *documents.flat_document(), "indexed_at")
 
 
+def update_index_in_place(spark: SparkSession, catalog_dir: str, path: str | None = None,
+                          buckets: int = 64) -> DataFrame:
+    """Bring an index stored in buckets in line with the catalogue; returns its documents, laid out flat.
+
+    An index that is already at ``path`` is updated; else the stored index is laid out there first.
+    Only buckets with a document that is missing, stale or changed are written anew.
+    """
+    if path is None:
+        path = scratch_path(spark, "bucketed_index")
+        index_buckets.store_index(stored_index(spark, catalog_dir), path, buckets)
+    repair = index_table.index_repair_changes(file_case_documents(spark, catalog_dir),
+                                              index_buckets.read_stored_index(spark, path))
+    index_buckets.update_stored_index(spark, path, repair)
+    return index_buckets.read_stored_index(spark, path).select("doc_id", *documents.flat_document(), "indexed_at")
+
+
 def index_count(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return index_table.index_count(stored_index(spark, catalog_dir))
 
@@ -368,6 +384,11 @@ def metadata_field_rules(spark: SparkSession, catalog_dir: str, path: str | None
     return rules
 
 
+def covering_review_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Few documents that together show every participant, for a manual review."""
+    return review.covering_review_documents(staging(spark, catalog_dir))
+
+
 # Reports -----------------------------------------------------------------------------------
 
 def release_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:

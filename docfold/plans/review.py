@@ -1,5 +1,5 @@
 """Reviews before a release: values that documents hide, participants that traits give away, codes
-that differ by a typing error, and rules among metadata fields."""
+that differ by a typing error, rules among metadata fields, and few documents that show everyone."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from docfold.operators.cover import greedy_cover
 from docfold.plans.catalog import catalog_release_rows, participant_links
 from docfold.sources.staging import Staging
 
@@ -129,3 +130,15 @@ def metadata_field_rules(t: Staging) -> tuple[DataFrame, DataFrame]:
     same = reduce(Column.__and__, [F.col(f"m.{c}").eqNullSafe(F.col(f"b.{c}")) for c in METADATA_FIELDS])
     types = t.metadata_type.alias("m").join(breaking.alias("b"), same).select("m.metadata_type_id", "determinants", "dependent")
     return found, active.join(types, "metadata_type_id")
+
+
+def covering_review_documents(t: Staging) -> DataFrame:
+    """``(position, dl_file_id, new_participants)``: few documents that together show every participant code.
+
+    Reading them in order shows the most new participants first, each time at least 80 % of what the
+    best document would add.
+    """
+    files = catalog_release_rows(t).where(F.col("dl_file_id").isNotNull()).select("file_id", "dl_file_id").distinct()
+    people = participant_links(t).select("file_id", "redcap_id").distinct()
+    links = files.join(people, "file_id").select(F.col("dl_file_id").alias("group"), F.col("redcap_id").alias("member"))
+    return greedy_cover(links).toDF("position", "dl_file_id", "new_participants")

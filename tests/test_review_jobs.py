@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from docfold import jobs
+from docfold.operators.cover import greedy_cover
 from docfold.plans.reference_sql import reference_sql
 from docfold.plans.review import field_rules, similar_participant_codes
 from docfold.sinks.manifests import COLUMNS, write_manifests
@@ -92,3 +93,31 @@ def test_one_manifest_file_per_publication(spark, odd, scratch):
 def test_a_restart_repeats_nothing(spark, odd, scratch, name):
     first = sorted(map(str, getattr(jobs, name)(spark, odd, f"{scratch}/work").collect()))
     assert sorted(map(str, getattr(jobs, name)(spark, odd, f"{scratch}/work").collect())) == first
+
+
+def check_cover(rows, links):
+    """Every member is shown, and each position adds at least 80 % of the most that any group would add."""
+    groups = defaultdict(set)
+    for group, member in links:
+        if group is not None and member is not None:
+            groups[group].add(member)
+    seen = set()
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+    for _, group, new in rows:
+        assert new == len(groups[group] - seen) >= 0.8 * max(len(g - seen) for g in groups.values()) and new > 0
+        seen |= groups[group]
+    assert seen == set().union(*groups.values())
+
+
+def test_cover_shows_every_member_in_good_order(spark):
+    rng = random.Random(3)
+    links = [(f"g{rng.randrange(150)}", f"m{int(rng.paretovariate(0.7)) % 300}") for _ in range(2500)]
+    links += [("hot", f"m{i}") for i in range(120)] + [("g1", None), (None, "nowhere"), *links[:50]]
+    frame = spark.createDataFrame(links, "group string, member string")
+    check_cover(sorted(map(tuple, greedy_cover(frame).collect())), links)
+    assert greedy_cover(frame.limit(0)).count() == 0
+
+
+def test_review_documents_cover_all_participants(spark, odd):
+    links = [tuple(r) for r in jobs.flat_catalog(spark, odd).select("dl_file_id", "redcap_id").collect()]
+    check_cover(sorted(map(tuple, jobs.covering_review_documents(spark, odd).collect())), links)
