@@ -32,32 +32,50 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def reply_paths(nodes: DataFrame) -> DataFrame:
-    """``(tree, leaf, node, up)`` for every node on the way from each leaf to its root.
+def _climbs(nodes: DataFrame) -> list[DataFrame]:
+    """Tables ``(tree, node, to, gained)`` of the climbs by 1, 2, 4, ... replies towards the root.
 
-    ``nodes`` has ``tree``, ``node`` and ``parent``.  Replies have higher node numbers than what
+    ``gained`` is the score of the nodes climbed to.  Replies have higher node numbers than what
     they answer; a null, unknown or higher parent marks a root, so replies never form a cycle.
     Each self-join doubles the distance covered: a thread of a thousand replies takes ten.
     """
-    known = nodes.select("tree", F.col("node").alias("parent"))
-    jumps = materialize(nodes.where(F.col("parent") < F.col("node")).select("tree", "node", "parent")
-                        .join(known, ["tree", "parent"])
-                        .select("tree", "node", F.col("parent").alias("to")), "reply-jumps")
-    paths = (nodes.select("tree", "node")
-             .join(jumps.select("tree", F.col("to").alias("node")).distinct(), ["tree", "node"],
-                   "left_anti")
-             .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up")))
-    distance = 1
-    while not jumps.isEmpty():
-        further = (paths.join(jumps, ["tree", "node"])
-                   .select("tree", "leaf", F.col("to").alias("node"),
-                           (F.col("up") + distance).alias("up")))
+    known = nodes.select("tree", F.col("node").alias("to"), F.col("score").alias("gained"))
+    climb = materialize(nodes.where(F.col("parent") < F.col("node"))
+                        .select("tree", "node", F.col("parent").alias("to")).join(known, ["tree", "to"])
+                        .select("tree", "node", "to", "gained"), "reply-climbs")
+    climbs = []
+    while not climb.isEmpty():
+        climbs.append(climb)
+        ahead = climb.select("tree", F.col("node").alias("to"), F.col("to").alias("beyond"), F.col("gained").alias("more"))
+        climb = materialize(climb.join(ahead, ["tree", "to"]).select(
+            "tree", "node", F.col("beyond").alias("to"), (F.col("gained") + F.col("more")).alias("gained")), "reply-climbs")
+    return climbs
+
+
+def best_paths(nodes: DataFrame, per_tree: int | None) -> DataFrame:
+    """``(tree, leaf, total, node, up)`` for every node on the way from the best leaves to their root.
+
+    ``nodes`` has ``tree``, ``node``, ``parent`` and ``score``.  Leaves are ranked by the summed score
+    of their path before any path is written out, so a tree with many long branches stays small.
+    """
+    climbs = _climbs(nodes)
+    leaves = nodes.select("tree", F.col("node").alias("leaf"), F.col("node").alias("at"), F.col("score").alias("total"))
+    if climbs:
+        answered = climbs[0].select("tree", F.col("to").alias("leaf")).distinct()
+        leaves = leaves.join(answered, ["tree", "leaf"], "left_anti")
+    for climb in reversed(climbs):  # the longest climbs first: together they end at the root
+        leaves = leaves.join(climb.withColumnRenamed("node", "at"), ["tree", "at"], "left").select(
+            "tree", "leaf", F.coalesce("to", "at").alias("at"),
+            (F.col("total") + F.coalesce("gained", F.lit(0.0))).alias("total"))
+    if per_tree is not None:
+        best = Window.partitionBy("tree").orderBy(F.desc("total"), "leaf")
+        leaves = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_tree)
+    paths = materialize(leaves.select("tree", "leaf", "total", F.col("leaf").alias("node"), F.lit(0).alias("up")),
+                        "reply-paths")
+    for k, climb in enumerate(climbs):
+        further = paths.join(climb, ["tree", "node"]).select(
+            "tree", "leaf", "total", F.col("to").alias("node"), (F.col("up") + 2 ** k).alias("up"))
         paths = materialize(paths.unionByName(further), "reply-paths")
-        distance *= 2
-        ahead = jumps.select("tree", F.col("node").alias("to"), F.col("to").alias("beyond"))
-        jumps = materialize(
-            jumps.join(ahead, ["tree", "to"]).select("tree", "node", F.col("beyond").alias("to")),
-            "reply-jumps")
     return paths
 
 
@@ -70,22 +88,13 @@ def format_reply_trees(nodes: DataFrame, per_tree: int | None = 1,
     ``loss_mask`` lists start and end code points of the messages to learn from.  A null role
     or text is empty, a null score zero, and a null tree is a tree of its own.
     """
-    nodes = nodes.withColumn("tree", F.struct(F.col("tree")))
-    paths = reply_paths(nodes)
+    nodes = nodes.withColumns({"tree": F.struct(F.col("tree")),
+                               "score": F.coalesce("score", F.lit(0.0)).cast("double")})
     parts = nodes.select(
-        "tree", "node", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"),
-        (F.col("role") == learn_from).alias("learn"),
+        "tree", "node", (F.col("role") == learn_from).alias("learn"),
         F.concat(F.lit("### "), escape(F.coalesce("role", F.lit(""))), F.lit(": ")).alias("head"),
         escape(F.coalesce("text", F.lit(""))).alias("body"))
-    ranked = (paths.join(parts.select("tree", "node", "score"), ["tree", "node"])
-              .groupBy("tree", "leaf").agg(F.sum("score").alias("score"))
-              .withColumn("rank", F.row_number().over(
-                  Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))))
-    if per_tree is not None:
-        ranked = ranked.where(F.col("rank") <= per_tree)
-    turns = (paths.join(ranked.select("tree", "leaf", F.col("score").alias("total")),
-                        ["tree", "leaf"])
-             .join(parts.drop("score"), ["tree", "node"]))
+    turns = best_paths(nodes, per_tree).join(parts, ["tree", "node"])
     whole = turns.groupBy("tree", "leaf", "total").agg(F.array_sort(F.collect_list(F.struct(
         (-F.col("up")).alias("at"), "head", "body", "learn"))).alias("turns"))
     end = " </turn>\n"
