@@ -3,8 +3,9 @@
 The best segmentation of a text has the highest sum of piece scores.  An Aho-Corasick automaton
 lists all vocabulary pieces that end at each character; dynamic programming keeps, for every
 position, the best score up to it and how many pieces that segmentation has.  Spaces become
-``▁`` at the start of the following word, and no piece reaches over one, so words are counted on
-their own and repeated words cost one lookup.
+``▁``.  Where no piece reaches from a word into the spaces after it, each word is counted on its
+own with all spaces before it, and repeated words cost one lookup.  Under other vocabularies a
+text is segmented as a whole.
 
 Ties go as in the ``tokenizers`` library: of equal scores, the segmentation whose last piece
 starts first wins.  A character that no piece covers scores ten below the worst piece; such
@@ -13,6 +14,7 @@ characters in a row form one unknown token, or one token per byte if the vocabul
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -39,6 +41,9 @@ class UnigramCounter:
             if piece:
                 self.automaton.add_word(piece, (len(piece), score, piece == self.unknown))
         self.automaton.make_automaton()
+        plain = {p for p, _ in pieces if p != self.unknown}
+        apart = SPACE in plain and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in plain)
+        self.parts = re.compile(f"{SPACE}+[^{SPACE}]*" if apart else "(?s).+")
         self.known: dict[str, int] = {}
 
     def _unknown_tokens(self, text: str) -> int:
@@ -46,7 +51,7 @@ class UnigramCounter:
         return len(raw) if all(f"<0x{b:02X}>" in self.bytes for b in raw) else 1
 
     def word(self, word: str) -> int:
-        """Tokens of one word; the whole of it is segmented, whatever its length."""
+        """Tokens of one word with its spaces; the whole of it is segmented, whatever its length."""
         # Per position: score, pieces so far, and where a run of unknown characters began.
         best = [(0.0, 0, -1)]
         matches = self.automaton.iter(word) if len(self.automaton) else iter(())
@@ -80,13 +85,12 @@ class UnigramCounter:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         total, known = 0, self.known
-        words = text.replace(SPACE, " ").split(" ")
-        for i, word in enumerate(words):
-            if i or word:
-                n = known.get(word)
-                if n is None:
-                    n = known[word] = self.word(SPACE + word)
-                total += n
+        spaced = text.replace(" ", SPACE)
+        for word in self.parts.findall(spaced if spaced[0] == SPACE else SPACE + spaced):
+            n = known.get(word)
+            if n is None:
+                n = known[word] = self.word(word)
+            total += n
         return total
 
 

@@ -8,9 +8,10 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from docfold.llm.chat import format_reply_trees, formatted_threads, read_turns
+from docfold.llm.chat import best_paths, format_reply_trees, formatted_threads, read_turns
 from docfold.llm.quality import GRID, binomial_tail, controlled_cutoffs, quality_verdicts
 from docfold.llm.secrets import scan_secrets
 from docfold.llm.token_counts import UnigramCounter, count_tokens
@@ -111,6 +112,18 @@ def test_token_counts_equal_the_tokenizer(with_bytes):
     assert wrong == []
 
 
+@pytest.mark.parametrize("more", [[("▁▁", -2.5), ("▁▁▁▁", -3.0)], [("▁▁", -2.5), ("b▁a", -1.5)]])
+def test_pieces_of_several_spaces(more):
+    pieces = PIECES + more
+    tokenizer = Tokenizer(models.Unigram(pieces, 0, False))
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
+    rng, counter = random.Random(4), UnigramCounter(pieces)
+    texts = ["".join(rng.choice("aab     é\n") for _ in range(rng.randrange(25))) for _ in range(3000)]
+    wrong = [t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False))
+             if counter.count(t) != len(e.ids)]
+    assert wrong == []
+
+
 def test_token_counts_of_rows(spark):
     got = count_tokens(frame(spark, [(1, None), (2, ""), (None, "ab"), (3, "ab ab"), (3, "ab ab")]), PIECES).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, 0), (2, 0), (None, 1), (3, 2), (3, 2)], key=str)
@@ -168,3 +181,15 @@ def test_best_branch_of_a_reply_tree(spark):
     got = {(r.tree, r.leaf): [t.text for t in r.turns] for r in paths.collect()}
     assert got == {(1, 3): ["q", "good"], (1, 4): ["q", "bad", "more"], (1, 5): ["orphan"], (2, 1): ["self"]}
     assert {(r.tree, r.leaf) for r in format_reply_trees(nodes).collect()} == {(1, 3), (2, 1)}
+
+
+def test_only_the_best_paths_are_written_out(spark):
+    # A made-up thread of 300 messages, each with a side reply.
+    spine = [(1, 2 * i, 2 * i - 2 if i else None, "user", f"m{i}", 1.0) for i in range(300)]
+    side = [(1, 2 * i + 1, 2 * i, "assistant", f"s{i}", 0.5 if i != 200 else 150.0) for i in range(300)]
+    nodes = spark.createDataFrame(spine + side, "tree long, node long, parent long, role string, text string, score double")
+    assert best_paths(nodes, 1).count() == 202
+    row, = format_reply_trees(nodes.withColumn("extra", F.lit(1))).withColumn("turns", read_turns("formatted")).collect()
+    assert (row.leaf, row.score) == (401, 351.0)
+    assert [t.text for t in row.turns] == [*[f"m{i}" for i in range(201)], "s200"]
+    assert format_reply_trees(nodes.limit(0)).count() == 0
