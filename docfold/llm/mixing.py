@@ -67,8 +67,12 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: str, *, id: str = "d
     spends the rest.  Rows of equal ids keep the order of their position in the stored input.  A
     null level is a branch of its own; null, zero or negative token counts cost nothing.
     """
+    names, levels = levels, [f"_level{i}" for i in range(len(levels))]  # level names may be any
+    if weights is not None:
+        weights = weights.select(*[F.col(n).alias(c) for n, c in zip(names, levels)], "weight")
     rows = materialize(docs.select(
-        F.col(id).alias("_id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in levels],
+        F.col(id).alias("_id"),
+        *[F.coalesce(F.col(n).cast("string"), F.lit("")).alias(c) for n, c in zip(names, levels)],
         F.greatest(F.coalesce(F.col(tokens), F.lit(0)), F.lit(0)).cast("long").alias("tokens"))
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_order", F.xxhash64(F.lit(seed), "_id")), "mixture-rows")
@@ -98,4 +102,5 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: str, *, id: str = "d
         F.col("start") + F.coalesce(F.sum("tokens").over(running), F.lit(0)) < F.col("rest"))
         .cast("long"))
     return (settled.unionByName(cut).withColumn("copies", F.col("epochs").cast("long") + F.col("extra"))
-            .where(F.col("copies") > 0).select(F.col("_id").alias(id), *levels, "tokens", "copies"))
+            .where(F.col("copies") > 0).select(
+                F.col("_id").alias(id), *[F.col(c).alias(n) for n, c in zip(names, levels)], "tokens", "copies"))

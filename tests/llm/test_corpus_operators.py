@@ -234,3 +234,14 @@ def test_mixture_reads_prefixes_of_epochs(spark):
     copies = {r.copies for r in got if r.source == "b"}
     assert max(copies) - min(copies) <= 1
     assert mix_sources(docs.limit(0), ["source"], "n").count() == 0
+
+
+def test_mixture_takes_any_level_names_and_ids(spark):
+    rows = [(None if i % 3 else i % 9, "ab"[i % 2], "xy"[i % 4 // 2], 10) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, rest string, room string, n long")
+    weights = spark.createDataFrame([("a", None, 3.0)], "rest string, room string, weight double")
+    got = mix_sources(docs, ["rest", "room"], "n", weights=weights, budget_share=0.5).collect()
+    spent = Counter()
+    for r in got:
+        spent[r.rest] += r.tokens * r.copies
+    assert abs(spent["a"] - 750) <= 20 and abs(spent["b"] - 250) <= 20
