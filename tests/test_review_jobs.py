@@ -12,6 +12,7 @@ from docfold import jobs
 from docfold.operators.cover import greedy_cover
 from docfold.plans.reference_sql import reference_sql
 from docfold.plans.review import field_rules, similar_participant_codes
+from docfold.session import checkpoint_root
 from docfold.sinks.manifests import COLUMNS, write_manifests
 from tests.support import assert_same_bag, duck
 
@@ -118,6 +119,16 @@ def test_cover_shows_every_member_in_good_order(spark):
     assert greedy_cover(frame.limit(0)).count() == 0
 
 
+def test_cover_leaves_small_groups_alone(spark):
+    links = [(f"large{n}", f"m{n}-{i}") for n in range(2, 40) for i in range(n)]
+    links += [(f"small{i}", f"s{i}") for i in range(3000)]
+    before = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("docfold/cover-*/*"))
+    rows = greedy_cover(spark.createDataFrame(links, "group string, member string")).collect()
+    check_cover(sorted(map(tuple, rows)), links)
+    stored = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("docfold/cover-*/*")) - before
+    assert sum(spark.read.parquet(str(p)).count() for p in stored) < 4 * len(links)
+
+
 def test_review_documents_cover_all_participants(spark, odd):
     links = [tuple(r) for r in jobs.flat_catalog(spark, odd).select("dl_file_id", "redcap_id").collect()]
     check_cover(sorted(map(tuple, jobs.covering_review_documents(spark, odd).collect())), links)
