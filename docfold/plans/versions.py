@@ -32,8 +32,10 @@ def document_versions(t: Staging) -> DataFrame:
     files = scoped_files(t).where(F.col("dl_file_id").isNotNull())
     rows = t.ar_file_info.where("release_version IS NOT NULL AND (release_sunset_version IS NULL"
                                 " OR release_sunset_version > release_version)")
-    rows = by_file(join_metadata(rows.drop("loaded_at"), t.metadata_type))
-    rows = rows.join(files.select("file_id", "dl_file_id"), "file_id")
+    # Rows of unknown metadata types give no documents; the fields of the others are joined last.
+    rows = by_file(rows.select("file_id", "metadata_type_id", "release_version", "release_sunset_version")) \
+        .join(t.metadata_type.select("metadata_type_id"), "metadata_type_id", "left_semi") \
+        .join(files.select("file_id", "dl_file_id"), "file_id")
 
     # An id has at most as many points as there are releases.
     points = (rows.select("dl_file_id", F.explode(F.array("release_version", "release_sunset_version"))
@@ -44,11 +46,12 @@ def document_versions(t: Staging) -> DataFrame:
     in_force = F.filter(periods, lambda p: (p["valid_from"] >= F.col("release_version")) & (
         F.col("release_sunset_version").isNull() | (p["valid_from"] < F.col("release_sunset_version"))))
     rows = rows.join(points, "dl_file_id").select("*", F.inline(in_force)).drop("dl_file_id", "points")
+    rows = join_metadata(by_file(rows), t.metadata_type)
 
     releases = fold_release_rows(rows, "file_id", "valid_from", "valid_to", with_sets=True)
     per_file = join_links(files.join(releases, "file_id"), t, nested=False)
     fields = search_fields()
-    documents = fold_search_entries(per_file, "dl_file_id", "valid_from", "valid_to").select(
+    documents = fold_search_entries(per_file, t, "dl_file_id", "valid_from", "valid_to").select(
         "dl_file_id", "valid_from", "valid_to",
         F.struct(*[fields[c].alias(c) for c in _FIELDS]).alias("doc"))
     return _merge_equal_neighbours(documents).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -23,6 +24,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def shuffled_columns(df) -> set[str]:
+    """Names of the columns that the plan of ``df`` sends through a shuffle."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text, re.M)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def canon(value):
     """A hashable, type-normalised form of a result value."""
     if value is None:

@@ -11,7 +11,7 @@ from docfold.plans import index_build, index_table, participants, versions
 from docfold.plans.documents import file_case_documents
 from docfold.plans.reference_sql import reference_sql
 from tests.golden import d, golden
-from tests.support import assert_same_bag, canon, duck, spark_rows
+from tests.support import assert_same_bag, canon, duck, shuffled_columns, spark_rows
 
 
 @pytest.mark.parametrize("name", ["participant_documents", "index_repair_changes", "checked_index_build"])
@@ -105,3 +105,8 @@ def test_rejected_rows_are_kept_with_their_reason(spark, scratch):
     assert spark.read.parquet(f"{scratch}/validation").count() == 25
     clean, _ = index_build.set_bad_rows_aside(golden(spark))
     assert spark_rows(built.drop("doc_id")) == spark_rows(file_case_documents(clean))
+
+
+def test_finished_versions_are_not_shuffled(spark, odd):
+    found = shuffled_columns(jobs.document_versions(spark, odd))
+    assert "valid_from" in found and "doc" not in found
