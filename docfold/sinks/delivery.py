@@ -36,6 +36,18 @@ def numbered_actions(changes: DataFrame) -> DataFrame:
     return changes.withColumn("seq", F.col("seq").cast("int")).withColumn("copy", F.row_number().over(order))
 
 
+def unsent_actions(changes: DataFrame, receipts: DataFrame, index: str = INDEX) -> DataFrame:
+    """``(id, seq, copy, payload)`` of the actions without a receipt, an id's actions together and in order.
+
+    Every step is keyed by id alone, so a change set that is partitioned by id stays where it is.
+    """
+    known = receipts.groupBy("id").agg(F.collect_set(F.struct("seq", "copy")).alias("known"))
+    # As text an action is much smaller than as a document, so texts are sorted.
+    requests = bulk_requests(changes, index).repartition("id").join(known, "id", "left")
+    return numbered_actions(requests).where("known is null or not array_contains(known, struct(seq, copy))") \
+        .sortWithinPartitions("id", "seq", "op").select("id", "seq", "copy", "payload")
+
+
 def store_receipts(actions: DataFrame, ledger: str) -> None:
     """Add receipts for ``(id, seq, copy)`` to the ledger, as if an earlier run had sent them."""
     actions.select("id", "seq", "copy", F.lit(None).cast("bigint").alias("request"),
@@ -94,9 +106,7 @@ def resume_delivery(changes: DataFrame, send: Callable[[str], Sequence[str] | No
     spark = changes.sparkSession
     run = uuid.uuid4().hex
     spark.createDataFrame([], RECEIPTS).write.mode("append").parquet(ledger)
-    known = spark.read.schema(RECEIPTS).parquet(ledger).select("id", "seq", "copy")
-    actions = bulk_requests(numbered_actions(changes), index, "copy").join(known, ["id", "seq", "copy"], "left_anti")
-    actions = actions.select("id", "seq", "copy", "payload").repartition("id").sortWithinPartitions("id", "seq", "copy")
+    actions = unsent_actions(changes, spark.read.schema(RECEIPTS).parquet(ledger), index)
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from docfold import jobs
 from docfold.plans.changes import index_changes
 from docfold.sinks.bulk import submit_bulk
-from docfold.sinks.delivery import RECEIPTS, packed, resume_delivery
+from docfold.sinks.delivery import RECEIPTS, packed, resume_delivery, unsent_actions
 from tests.golden import golden
+from tests.support import shuffled_columns
 
 
 class Outbox:
@@ -63,3 +65,8 @@ def test_batches_are_limited_by_actions_and_bytes(spark, tmp_path):
     assert actions(bodies).total() == every.count() == changes.count()
     assert all(actions([b]).total() <= 3 and (len(b.encode()) <= 1200 or actions([b]).total() == 1) for b in bodies)
     assert every.select("batch").distinct().count() == len(bodies)
+
+
+def test_texts_of_actions_are_not_shuffled(spark, odd):
+    found = shuffled_columns(unsent_actions(jobs.changes_full(spark, odd), spark.createDataFrame([], RECEIPTS)))
+    assert "dl_file_id" in found and not found & {"doc", "payload"}
