@@ -61,11 +61,17 @@ def _in_file_order(lines: DataFrame) -> DataFrame:
 def write_bulk_ndjson(changes: DataFrame, path: str, index: str = INDEX) -> DataFrame:
     """Write the change set as newline-terminated bulk lines to ``path``, replacing it.
 
-    Returns the written lines as ``(id, seq, line_no, line)``.
+    Returns ``(id, seq, line_no, line)`` of every line, read back from the written files.  A document
+    holds its id as ``file_id``.
     """
-    lines = materialize(bulk_lines(changes, index), "bulk-lines")
-    _in_file_order(lines).select("line").write.mode("overwrite").text(path)
-    return lines
+    _in_file_order(bulk_lines(changes, index)).select("line").write.mode("overwrite").text(path)
+    lines = changes.sparkSession.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    kind = F.regexp_extract("line", r'^\{"(\w+)"', 1)
+    ids = F.when(kind == "doc", F.get_json_object("line", "$.doc.file_id")) \
+        .when(kind == "delete", F.get_json_object("line", "$.delete._id")) \
+        .otherwise(F.get_json_object("line", "$.update._id"))
+    return lines.select(ids.alias("id"), (kind == "delete").cast("int").alias("seq"),
+                        F.when(kind == "doc", 2).otherwise(1).alias("line_no"), "line")
 
 
 def bulk_requests(changes: DataFrame, index: str = INDEX, *keep: str) -> DataFrame:

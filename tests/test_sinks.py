@@ -52,6 +52,11 @@ def test_bulk_lines_order_and_content(spark, t, scratch):
     assert read_lines(out) == lines
 
 
+def test_bulk_lines_are_written_once(spark, t, scratch):
+    out = os.path.join(scratch, "once")
+    assert all(f"{out}/" in f for f in write_bulk_ndjson(index_changes(t), out).inputFiles())
+
+
 def test_bulk_ids_with_quotes_stay_valid(spark, t, scratch):
     # A made-up id holding a quote and a newline.
     odd_id = 'x"y\nz'
