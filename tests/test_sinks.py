@@ -12,6 +12,7 @@ from docfold.plans.documents import search_documents
 from docfold.sinks.bulk import FolderTransport, submit_bulk, write_bulk_ndjson
 from docfold.sinks.export import (export_search_json, export_search_json_array,
                                   write_audit_csv)
+from docfold.session import checkpoint_root
 from tests.golden import golden
 
 
@@ -57,6 +58,14 @@ def test_bulk_lines_are_written_once(spark, t, scratch):
     assert all(f"{out}/" in f for f in write_bulk_ndjson(index_changes(t), out).inputFiles())
 
 
+@pytest.mark.parametrize("write", [export_search_json_array])
+def test_export_stores_documents_once(spark, t, scratch, write):
+    stored = f"{checkpoint_root(spark).removeprefix('file:')}/docfold/*/*"
+    before = glob.glob(stored)
+    write(search_documents(t), os.path.join(scratch, write.__name__))
+    assert glob.glob(stored) == before
+
+
 def test_bulk_ids_with_quotes_stay_valid(spark, t, scratch):
     # A made-up id holding a quote and a newline.
     odd_id = 'x"y\nz'
