@@ -58,7 +58,7 @@ def test_bulk_lines_are_written_once(spark, t, scratch):
     assert all(f"{out}/" in f for f in write_bulk_ndjson(index_changes(t), out).inputFiles())
 
 
-@pytest.mark.parametrize("write", [export_search_json_array])
+@pytest.mark.parametrize("write", [export_search_json, export_search_json_array])
 def test_export_stores_documents_once(spark, t, scratch, write):
     stored = f"{checkpoint_root(spark).removeprefix('file:')}/docfold/*/*"
     before = glob.glob(stored)
