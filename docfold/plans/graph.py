@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docfold.operators.components import connected_components
 from docfold.operators.ranking import top_n
+from docfold.session import materialize, small_partitions
 
 
 def file_participant_components(file_participant: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def file_participant_components(file_participant: DataFrame) -> DataFrame:
     first = links.groupBy("participant_id").agg(F.min("file_id").alias("first"))
     edges = links.join(first, "participant_id", "left").select(
         F.col("file_id").alias("a"), F.coalesce("first", "file_id").alias("b"))
-    return connected_components(edges).toDF("file_id", "component")
+    with small_partitions(links.sparkSession, links.count()):
+        return materialize(connected_components(edges).toDF("file_id", "component"), "file-components")
 
 
 def participant_cooccurrence_top_pairs(file_participant: DataFrame, n: int = 100,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docfold import jobs
 from docfold.operators.components import connected_components
 from docfold.plans.graph import file_participant_components
+from docfold.session import small_partitions
 from tests.support import duck
 
 
@@ -137,3 +138,13 @@ def test_components_take_any_bigint(spark):
                                   "file_id bigint, participant_id bigint")
     got = {tuple(r) for r in file_participant_components(links).collect()}
     assert got == {(low, low), (high, low), (5, 5), (7, 5)}
+
+
+def test_partitions_grow_in_number_not_in_rows(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(n) for n in names]
+    with pytest.raises(ValueError), small_partitions(spark, 50_000_000):
+        assert spark.range(9).repartition("id").rdd.getNumPartitions() <= 50
+        assert spark.conf.get(names[0]) == "50"
+        raise ValueError
+    assert [spark.conf.get(n) for n in names] == before
