@@ -110,3 +110,8 @@ def test_rejected_rows_are_kept_with_their_reason(spark, scratch):
 def test_finished_versions_are_not_shuffled(spark, odd):
     found = shuffled_columns(jobs.document_versions(spark, odd))
     assert "valid_from" in found and "doc" not in found
+
+
+def test_stored_documents_are_compared_without_moving_them(spark, odd):
+    assert "cases" not in shuffled_columns(index_table.index_drift_report(
+        jobs.file_case_documents(spark, odd), jobs.stored_index(spark, odd)))
