@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from docfold import jobs
 from docfold.plans.audit import audit_dump
 from docfold.plans.changes import index_changes
 from docfold.plans.documents import search_documents
+from docfold.sinks import export
 from docfold.sinks.bulk import FolderTransport, submit_bulk, write_bulk_ndjson
 from docfold.sinks.export import (export_search_json, export_search_json_array,
                                   write_audit_csv)
@@ -66,6 +68,15 @@ def test_export_stores_documents_once(spark, t, scratch, write):
     assert glob.glob(stored) == before
 
 
+@pytest.mark.parametrize("name", ["export_search_json", "export_search_json_array"])
+def test_exports_fold_documents_in_small_partitions(spark, sf0001, scratch, monkeypatch, name):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, seen = spark.conf.get(setting), []
+    monkeypatch.setattr(export, name, lambda docs, path: seen.append(spark.conf.get(setting)))
+    getattr(jobs, name.replace("export_search", "search_export"))(spark, sf0001, scratch)
+    assert seen == ["8m"] and spark.conf.get(setting) == before
+
+
 def test_bulk_ids_with_quotes_stay_valid(spark, t, scratch):
     # A made-up id holding a quote and a newline.
     odd_id = 'x"y\nz'
