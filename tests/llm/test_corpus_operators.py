@@ -87,6 +87,16 @@ def test_texts_with_a_common_passage_do_not_meet_in_the_index(spark):
     assert max(sizes) <= 4 and sum(n > 1 for n in sizes) > 50  # the near-duplicate still meets its twin
 
 
+def test_long_texts_with_a_common_passage_are_not_compared(spark):
+    passage = prose(1, 700, 5000)
+    texts = [f"{passage} {prose(i + 10, 1340, 5000)}" for i in range(4)]
+    near = texts[0] + " " + prose(99, 30, 5000)  # more than 2048 shingles, where the first text has fewer
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate([*texts, near])], "id long, text string, row long")
+    sets = jaccard._summaries(docs, 5).select("id", "size", "parity")
+    pairs = sets.crossJoin(sets.toDF("id_a", "size_a", "parity_a")).where("id < id_a").where(jaccard._may_be_similar())
+    assert [(r.id, r.id_a) for r in pairs.collect()] == [(0, 4)]
+
+
 def without_repeats(rows, length=100):
     seen, out = set(), {}
     for i, text in sorted(rows):
